@@ -33,11 +33,13 @@ def is_valid_period(c) -> Column:
 
 
 def period_year(c) -> Column:
-    return F.substring(_col(c), 1, 4).cast("int")
+    """Year of a ``YYYY_MM`` period; null for a malformed one."""
+    return F.when(is_valid_period(c), F.substring(_col(c), 1, 4).try_cast("int"))
 
 
 def period_month(c) -> Column:
-    return F.substring(_col(c), 6, 2).cast("int")
+    """Month of a ``YYYY_MM`` period; null for a malformed one."""
+    return F.when(is_valid_period(c), F.substring(_col(c), 6, 2).try_cast("int"))
 
 
 def fiscal_start_year(c, start_month: int = 4) -> Column:

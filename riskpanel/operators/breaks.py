@@ -97,13 +97,24 @@ def jenks_class_maxima(values: np.ndarray, weights: np.ndarray, k: int) -> list[
     return [float(values[e]) for e in ends]
 
 
-def natural_break_edges(values: np.ndarray, weights: np.ndarray, k: int = 5) -> tuple[int, list[float]]:
-    """Number of classes used and the class maxima, applying the repeated-edge fallback."""
+def natural_break_edges(
+    values: np.ndarray, weights: np.ndarray, k: int = 5, fallback: bool = True
+) -> tuple[int, list[float]] | tuple[None, None]:
+    """Number of classes used and the class maxima, applying the repeated-edge fallback.
+
+    Without ``fallback`` a group whose edges repeat (or that has fewer than
+    ``k`` distinct values) has no classes and ``(None, None)`` is returned.
+    """
     order = np.argsort(values, kind="stable")
     values, weights = values[order], weights[order]
     n = len(values)
     if n == 0:
         return 0, []
+    if not fallback:
+        if n < k:
+            return None, None
+        maxima = jenks_class_maxima(values, weights, k)
+        return (k, maxima) if (k == 1 or maxima[0] > values[0]) else (None, None)
     k = min(k, n)
     while k > 1:
         maxima = jenks_class_maxima(values, weights, k)
@@ -120,10 +131,13 @@ def natural_breaks(
     by: Sequence[str] = ("timeperiod",),
     k: int = 5,
     k_out: str | None = None,
+    fallback: bool = True,
+    failed_class: int | None = None,
 ) -> DataFrame:
     """Classes ``k .. 1`` by natural breaks of ``col`` within each group; null stays null.
 
-    A constant group gets class 1.
+    A constant group gets class 1.  With ``fallback=False`` a group whose
+    edges repeat gets ``failed_class`` on every non-null row instead.
     """
     by = list(by)
     counts = df.filter(F.col(col).isNotNull()).groupBy(*by, col).agg(F.count(F.lit(1)).alias("_w"))
@@ -134,7 +148,9 @@ def natural_breaks(
     )
 
     def edges(pdf: pd.DataFrame) -> pd.DataFrame:
-        kk, maxima = natural_break_edges(pdf[col].to_numpy(dtype=float), pdf["_w"].to_numpy(dtype=float), k)
+        kk, maxima = natural_break_edges(
+            pdf[col].to_numpy(dtype=float), pdf["_w"].to_numpy(dtype=float), k, fallback
+        )
         row = {b: pdf[b].iloc[0] for b in by}
         row["_k"] = kk
         row["_edges"] = maxima
@@ -145,7 +161,12 @@ def natural_breaks(
     # Class index g = 1 + number of class maxima (all but the last) strictly below the value.
     inner = F.slice(F.col("_edges"), 1, F.col("_k") - 1)
     g = F.lit(1) + F.size(F.filter(inner, lambda e: e < F.col(col)))
-    cls = F.when(F.col(col).isNull() | F.col("_k").isNull(), F.lit(None)).otherwise(F.col("_k") + 1 - g)
+    failed = F.lit(failed_class) if failed_class is not None else F.lit(None)
+    cls = (
+        F.when(F.col(col).isNull(), F.lit(None))
+        .when(F.col("_k").isNull(), failed)
+        .otherwise(F.col("_k") + 1 - g)
+    )
     work = work.withColumn(out, cls.cast("int"))
     if k_out:
         work = work.withColumn(k_out, F.when(F.col(col).isNull(), F.lit(None)).otherwise(F.col("_k")).cast("int"))

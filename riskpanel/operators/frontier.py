@@ -181,6 +181,12 @@ def _candidates(block: pd.DataFrame, id_col: str, returns: str, orientation: str
     return block[keep.to_numpy()]
 
 
+def _solver_partitions(df: DataFrame) -> int:
+    spark = df.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 def efficiency(
     df: DataFrame,
     id_col: str,
@@ -247,10 +253,16 @@ def efficiency(
         res = score_table(cands, units, id_col, returns, orientation, with_peers, n_in, n_out)
         return res[names]
 
+    # The programmes are CPU-bound Python work on little data, so the groups are
+    # spread over an explicit number of partitions; adaptive execution would
+    # otherwise coalesce the small shuffle into a single task.
+    parts = _solver_partitions(df)
     single = elig.filter(F.col("_blocks") == 1).select(*by, id_col, "inputs", "outputs", "_block")
+    single = single.repartition(parts, *by, "_block")
     scored_single = single.groupBy(*by, "_block").applyInPandas(score_single, out_schema)
 
     multi = elig.filter(F.col("_blocks") > 1).select(*by, id_col, "_block", "inputs", "outputs")
+    multi = multi.repartition(parts, *by, "_block")
     cands = multi.groupBy(*by, "_block").applyInPandas(prune, vec_schema).drop("_block")
     salts = sizes.filter(F.col("_blocks") > 1).select(
         *by, F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)).alias("_block")

@@ -22,13 +22,13 @@ def minmax_scale(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ("timep
         aggs[f"_mn_{c}"] = F.min(c)
         aggs[f"_mx_{c}"] = F.max(c)
     out = with_group_stats(df, by, aggs)
+    scaled = {}
     for c in cols:
         mn, mx = F.col(f"_mn_{c}"), F.col(f"_mx_{c}")
-        scaled = F.when(F.col(c).isNull(), F.lit(None).cast("double")).when(mx == mn, F.lit(0.0)).otherwise(
-            (F.col(c) - mn) / (mx - mn)
-        )
-        out = out.withColumn(f"{c}{suffix}", scaled)
-    return out.drop(*aggs.keys())
+        scaled[f"{c}{suffix}"] = F.when(F.col(c).isNull(), F.lit(None).cast("double")).when(
+            mx == mn, F.lit(0.0)
+        ).otherwise((F.col(c) - mn) / (mx - mn))
+    return out.withColumns(scaled).drop(*aggs.keys())
 
 
 def zscore(
@@ -45,14 +45,9 @@ def zscore(
     has fewer than two values or all are equal, so rounding noise on a
     constant column never becomes a score.
     """
-    work = df
-    for c in cols:
-        base = F.when(F.col(c) > -1, F.log1p(c)) if log else F.col(c)
-        work = work.withColumn(f"_t_{c}", base)
+    work = df.withColumns({f"_t_{c}": (F.when(F.col(c) > -1, F.log1p(c)) if log else F.col(c)) for c in cols})
     if not standardise:
-        for c in cols:
-            work = work.withColumnRenamed(f"_t_{c}", f"{c}{suffix}")
-        return work
+        return work.withColumnsRenamed({f"_t_{c}": f"{c}{suffix}" for c in cols})
     aggs = {}
     for c in cols:
         t = F.col(f"_t_{c}")
@@ -62,11 +57,12 @@ def zscore(
         aggs[f"_mx_{c}"] = F.max(t)
         aggs[f"_n_{c}"] = F.count(t)
     work = with_group_stats(work, by, aggs)
+    zs = {}
     for c in cols:
         t = F.col(f"_t_{c}")
         degenerate = (F.col(f"_n_{c}") < 2) | (F.col(f"_mn_{c}") == F.col(f"_mx_{c}"))
-        z = F.when(degenerate | t.isNull(), F.lit(None).cast("double")).otherwise(
+        zs[f"{c}{suffix}"] = F.when(degenerate | t.isNull(), F.lit(None).cast("double")).otherwise(
             (t - F.col(f"_mean_{c}")) / F.col(f"_sd_{c}")
         )
-        work = work.withColumn(f"{c}{suffix}", z)
+    work = work.withColumns(zs)
     return work.drop(*aggs.keys(), *[f"_t_{c}" for c in cols])

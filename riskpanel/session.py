@@ -24,6 +24,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "riskp
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
@@ -53,3 +54,47 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path for a table written by this run."""
     return f"{work_dir(spark)}/tables/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str = "stage"):
+    """Computes ``df`` once, writes it under the shared work folder and reads it back.
+
+    Used where a costly result (frontier programmes, multi-level scaling)
+    feeds several branches, so it is not recomputed per branch.  Writing a
+    Parquet table runs the plan once (an RDD checkpoint would run it twice)
+    and the table lives in the shared folder, so it survives the loss of an
+    executor.
+    """
+    path = fresh_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def restartable_table(spark: SparkSession, path: str, build):
+    """Reads the finished table at ``path``, or builds and writes it.
+
+    Each attempt writes into its own subfolder; the first subfolder with
+    Spark's ``_SUCCESS`` marker is the table.  A stopped attempt leaves an
+    unfinished subfolder that is simply ignored, so nothing is overwritten
+    or deleted and a restart never duplicates rows.
+    """
+    hpath, fs = _fs(spark, path)
+    if fs.exists(hpath):
+        for status in sorted(fs.listStatus(hpath), key=lambda s: s.getPath().getName()):
+            sub = status.getPath().toString()
+            if status.isDirectory() and path_exists(spark, f"{sub}/_SUCCESS"):
+                return spark.read.parquet(sub)
+    attempt = f"{path.rstrip('/')}/attempt-{uuid.uuid4().hex[:12]}"
+    build().write.mode("errorifexists").parquet(attempt)
+    return spark.read.parquet(attempt)
