@@ -84,14 +84,15 @@ def equal_width_bins(df: DataFrame, col: str, out: str, by: Sequence[str] = ("ti
 def equal_frequency_bins(
     df: DataFrame, col: str, out: str, by: Sequence[str] = ("timeperiod",), k: int = 5
 ) -> DataFrame:
-    """Quantile classes with repeated edges dropped.
+    """Quantile classes with repeated edges dropped, as an equal-frequency cut does.
 
     Edges are the distinct quantiles at ``0, 1/k, ..., 1``; the cut points are
-    all but the largest.  Null values and constant groups give null.
+    the interior edges (the minimum belongs to the first class, the maximum
+    to the last).  Null values and constant groups give null.
     """
     probs = [i / k for i in range(k + 1)]
     work = with_group_stats(df, by, {"_q": F.array_distinct(quantile_cut_points(col, probs))})
-    cuts = F.slice(F.col("_q"), 1, F.size("_q") - 1)
+    cuts = F.slice(F.col("_q"), 2, F.greatest(F.size("_q") - 2, F.lit(0)))
     below = F.size(F.filter(cuts, lambda e: e < F.col(col)))
     cls = F.when(F.col(col).isNull() | (F.size("_q") < 2), F.lit(None)).otherwise(F.lit(1) + below)
     return work.withColumn(out, cls.cast("int")).drop("_q")

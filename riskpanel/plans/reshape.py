@@ -11,6 +11,7 @@ from riskpanel.functions.periods import fiscal_year
 from riskpanel.operators.rank import to_long, to_wide
 from riskpanel.plans.factors import HAZARD_VARS, KEYS, exposure_scores, hazard_scores, response_scores
 from riskpanel.sources.panel import load_current_panel, with_district_id
+from riskpanel.sources.tables import REGISTRY, read_table
 
 
 def panel_to_long(spark: SparkSession, root: str) -> DataFrame:
@@ -26,27 +27,45 @@ def long_to_wide(spark: SparkSession, root: str) -> DataFrame:
     return to_wide(long, KEYS, "factor", "score", HAZARD_VARS)
 
 
+# Most columns a transposed sheet may have: the column limit of common spreadsheets.
+MAX_SHEET_COLUMNS = 16384
+
+
 def transpose_units(scores: DataFrame, units: Sequence[str], value_cols: Sequence[str]) -> DataFrame:
     """One row per month and factor, one column per listed unit.
 
     The unit list is explicit: a column per unit only works for a bounded
-    set of units, so the caller names them.
+    set of units, so the caller names them.  Each (month, factor, unit)
+    cell comes from one current row, so Spark's pivot aggregate (one
+    shuffle on month and factor, partially aggregated) takes its only value.
     """
     long = to_long(scores, KEYS, list(value_cols))
-    return to_wide(long.withColumnRenamed("timeperiod", "_tp"), ["_tp", "factor"], "object_id", "score", list(units)).withColumnRenamed("_tp", "timeperiod")
+    return long.groupBy("timeperiod", "factor").pivot("object_id", list(units)).agg(F.first("score"))
+
+
+def sheet_units(registry: DataFrame, limit: int = MAX_SHEET_COLUMNS) -> list[str]:
+    """The registry's unit ids in order, refusing more than ``limit`` of them.
+
+    Only ``limit + 1`` ids ever reach the driver, so the check itself is
+    bounded whatever the registry's size.
+    """
+    ids = [r[0] for r in registry.select("object_id").distinct().orderBy("object_id").limit(limit + 1).collect()]
+    if len(ids) > limit:
+        raise ValueError(f"more than {limit} units: too wide for one sheet; export the long form instead")
+    return ids
 
 
 def unit_transpose(spark: SparkSession, root: str, units: Sequence[str] | None = None) -> DataFrame:
     """Factor scores with one column per unit, for spreadsheet export.
 
-    Without an explicit list, the units of the unit registry are used.
+    Without an explicit list, every unit of the unit registry gets a column.
     """
     cols = sorted(set(HAZARD_VARS) | {"sum_population", "total_hhd", "total_tender_awarded_value", "sdrf_sanctions_awarded_value", "sdrf_tenders_awarded_value"})
     panel = load_current_panel(spark, root, cols)
     scores = response_scores(exposure_scores(hazard_scores(panel)))
     scores = scores.select(*KEYS, "flood_hazard_float", "exposure_score", "response_score")
     if units is None:
-        units = [r[0] for r in spark.read.parquet(f"{root.rstrip('/')}/unit_registry.parquet").select("object_id").distinct().orderBy("object_id").collect()]
+        units = sheet_units(read_table(spark, root, REGISTRY))
     return transpose_units(scores, units, ["flood_hazard_float", "exposure_score", "response_score"])
 
 
