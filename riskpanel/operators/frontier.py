@@ -46,25 +46,36 @@ FAILED = "failed"
 
 _PEER_MIN = 1e-9
 
+# Units per block.  Blocks bound the size of one task's programmes and spread
+# a large month over many tasks; pruning inside a block is exact.
+DEFAULT_BLOCK = 256
+
 PEER_TYPE = T.ArrayType(
     T.StructType([T.StructField("object_id", T.StringType()), T.StructField("weight", T.DoubleType())])
 )
 
 
-def score_unit(X: np.ndarray, Y: np.ndarray, xo: np.ndarray, yo: np.ndarray, returns: str, orientation: str):
-    """Efficiency of one unit against peers ``X`` (n x m) and ``Y`` (n x s).
+def _special_case(n_peers: int, yo: np.ndarray, returns: str, orientation: str):
+    """The answer for a unit whose outputs are all zero, or None when the programme must be solved."""
+    if (yo > 0).any():
+        return None
+    vrs = returns == "vrs"
+    if orientation == "output":
+        if vrs:
+            return FAILED, None, None, 0.0
+        return lp.OPTIMAL, 0.0, np.zeros(n_peers), 0.0
+    if not vrs:
+        return lp.OPTIMAL, 0.0, np.zeros(n_peers), 0.0
+    return None
 
-    Returns ``(status, efficiency, peer weights, weight of the unit itself)``.
+
+def _programme(X: np.ndarray, Y: np.ndarray, xo: np.ndarray, yo: np.ndarray, returns: str, orientation: str):
+    """Equality form ``(c, A, b, basis)`` of one unit's envelopment programme.
+
+    Columns: the peers, the unit itself as the last peer, the radial factor,
+    input slacks and output surpluses.
     """
     vrs = returns == "vrs"
-    if not (yo > 0).any():
-        if orientation == "output":
-            if vrs:
-                return FAILED, None, None, 0.0
-            return lp.OPTIMAL, 0.0, np.zeros(X.shape[0]), 0.0
-        if not vrs:
-            return lp.OPTIMAL, 0.0, np.zeros(X.shape[0]), 0.0
-    # The unit itself is appended as the last peer; it never changes the optimum.
     X = np.vstack([X, xo])
     Y = np.vstack([Y, yo])
     n, m = X.shape
@@ -89,15 +100,64 @@ def score_unit(X: np.ndarray, Y: np.ndarray, xo: np.ndarray, yo: np.ndarray, ret
     if vrs:
         A[-1, :n] = 1.0
         b[-1] = 1.0
-    status, z, obj = lp.minimise_from_basis(c, A, b, _start_basis(X, xo, yo, n, m, s, vrs, orientation))
-    if status != lp.OPTIMAL:
-        return status, None, None, 0.0
+    return c, A, b, _start_basis(X, xo, yo, n, m, s, vrs, orientation)
+
+
+def _solution(z: np.ndarray, n: int, orientation: str):
+    """(efficiency, peer weights, weight of the unit itself) from an optimal ``z``."""
     if orientation == "input":
         eff = z[n]
     else:
         eff = 1.0 / z[n] if z[n] > 0 else None
-    lam = z[:n - 1].copy()
-    return lp.OPTIMAL, eff, lam, z[n - 1]
+    return eff, z[:n - 1].copy(), z[n - 1]
+
+
+def score_unit(X: np.ndarray, Y: np.ndarray, xo: np.ndarray, yo: np.ndarray, returns: str, orientation: str):
+    """Efficiency of one unit against peers ``X`` (n x m) and ``Y`` (n x s).
+
+    Returns ``(status, efficiency, peer weights, weight of the unit itself)``.
+    """
+    special = _special_case(X.shape[0], yo, returns, orientation)
+    if special is not None:
+        return special
+    c, A, b, basis = _programme(X, Y, xo, yo, returns, orientation)
+    status, z, _ = lp.minimise_from_basis(c, A, b, basis)
+    if status != lp.OPTIMAL:
+        return status, None, None, 0.0
+    eff, lam, own = _solution(z, X.shape[0] + 1, orientation)
+    return lp.OPTIMAL, eff, lam, own
+
+
+# Units whose programmes are solved together in one lockstep batch.
+_BATCH = 128
+
+
+def score_units(X: np.ndarray, Y: np.ndarray, Xu: np.ndarray, Yu: np.ndarray, returns: str, orientation: str) -> list:
+    """``score_unit`` for every row of ``Xu``/``Yu``, solving the programmes in batches."""
+    results: list = [None] * len(Xu)
+    pending = []
+    for i in range(len(Xu)):
+        special = _special_case(X.shape[0], Yu[i], returns, orientation)
+        if special is not None:
+            results[i] = special
+        else:
+            pending.append(i)
+    n = X.shape[0] + 1
+    for lo in range(0, len(pending), _BATCH):
+        chunk = pending[lo:lo + _BATCH]
+        built = [_programme(X, Y, Xu[i], Yu[i], returns, orientation) for i in chunk]
+        c = built[0][0]
+        A = np.stack([p[1] for p in built])
+        b = np.stack([p[2] for p in built])
+        basis = np.array([p[3] for p in built])
+        status, z = lp.minimise_batch(c, A, b, basis)
+        for j, i in enumerate(chunk):
+            if status[j] == lp.OPTIMAL:
+                eff, lam, own = _solution(z[j], n, orientation)
+                results[i] = (lp.OPTIMAL, eff, lam, own)
+            else:
+                results[i] = score_unit(X, Y, Xu[i], Yu[i], returns, orientation)
+    return results
 
 
 def _start_basis(X, xo, yo, n, m, s, vrs, orientation):
@@ -150,8 +210,9 @@ def score_table(
     peer_ids = peers[id_col].astype(str).to_numpy()
     unit_ids = units[id_col].astype(str).to_numpy()
     effs, statuses, mixes = [], [], []
+    solved = score_units(Xp, Yp, Xu, Yu, returns, orientation)
     for i in range(len(units)):
-        status, eff, lam, own = score_unit(Xp, Yp, Xu[i], Yu[i], returns, orientation)
+        status, eff, lam, own = solved[i]
         if status != lp.OPTIMAL or eff is None:
             effs.append(None)
             statuses.append(FAILED)
@@ -182,9 +243,10 @@ def _candidates(block: pd.DataFrame, id_col: str, returns: str, orientation: str
 
 
 def _solver_partitions(df: DataFrame) -> int:
+    """Enough partitions that a few heavy (group, block) tasks do not land on one core."""
     spark = df.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+    return max(configured, 4 * spark.sparkContext.defaultParallelism)
 
 
 def efficiency(
@@ -194,7 +256,7 @@ def efficiency(
     returns: str = "crs",
     orientation: str = "input",
     with_peers: bool = False,
-    block_size: int = 4096,
+    block_size: int = DEFAULT_BLOCK,
     n_inputs: int | None = None,
     n_outputs: int | None = None,
 ) -> DataFrame:

@@ -6,6 +6,11 @@ wide and each pivot is a single rank-one NumPy update.  Degenerate pivots
 are common (scaled data has many exact zeros and ties), so after a run of
 pivots that do not improve the objective the entering rule switches from
 Dantzig's to Bland's, which cannot cycle.
+
+All units of a peer group share the peer columns, so their programmes are
+solved together in lockstep batches (``minimise_batch``): each pivot is one
+NumPy update over every programme still running, and finished programmes
+leave the batch.
 """
 
 from __future__ import annotations
@@ -137,3 +142,85 @@ def minimise_from_basis(c: np.ndarray, A: np.ndarray, b: np.ndarray, basis, max_
     z = np.zeros(n)
     z[basis] = T[:m, -1]
     return OPTIMAL, z, float(c @ z)
+
+
+def minimise_batch(c: np.ndarray, A: np.ndarray, b: np.ndarray, basis: np.ndarray, max_iter: int = 5000):
+    """Runs many programmes of equal shape in lockstep, each from its own feasible basis.
+
+    ``A`` is (k, m, n), ``b`` is (k, m) and ``basis`` is (k, m); ``c`` is shared.
+    Every pivot is one batched NumPy update over the programmes still
+    running, so the per-pivot Python cost is paid once per batch rather
+    than once per programme.  Returns ``(status, z)`` with one status per
+    programme; a programme whose starting basis is singular or infeasible
+    gets status ``None`` and should be solved on its own with ``minimise``.
+    """
+    k, m, n = A.shape
+    basis = np.array(basis, dtype=np.int64)
+    B = np.take_along_axis(A, basis[:, None, :].repeat(m, axis=1), axis=2)
+    status = np.full(k, None, dtype=object)
+    T = np.zeros((k, m + 1, n + 1))
+    ok = np.ones(k, dtype=bool)
+    try:
+        T[:, :m, :n] = np.linalg.solve(B, A)
+        T[:, :m, n] = np.linalg.solve(B, b[:, :, None])[:, :, 0]
+    except np.linalg.LinAlgError:
+        ok[:] = False
+        for i in range(k):
+            try:
+                T[i, :m, :n] = np.linalg.solve(B[i], A[i])
+                T[i, :m, n] = np.linalg.solve(B[i], b[i])
+                ok[i] = True
+            except np.linalg.LinAlgError:
+                pass
+    ok &= ~(T[:, :m, n] < -1e-9).any(axis=1) & np.isfinite(T).all(axis=(1, 2))
+    T[:, :m, n] = np.maximum(T[:, :m, n], 0.0)
+    cb = c[basis]
+    T[:, m, :n] = c[None, :] - np.einsum("ki,kij->kj", cb, T[:, :m, :n])
+    T[:, m, n] = -np.einsum("ki,ki->k", cb, T[:, :m, n])
+    z = np.zeros((k, n))
+    ids = np.nonzero(ok)[0]
+    T, basis = T[ids], basis[ids]
+    stall = np.zeros(ids.size, dtype=np.int64)
+    for _ in range(max_iter):
+        if ids.size == 0:
+            break
+        r = np.arange(ids.size)
+        d = T[:, m, :n]
+        col = np.argmin(d, axis=1)
+        stalled = stall >= _STALL
+        if stalled.any():
+            col = np.where(stalled, np.argmax(d < -_TOL, axis=1), col)
+        finished = d[r, col] >= -_TOL
+        colv = T[r, :m, col]
+        pos = colv > _TOL
+        unbounded = ~pos.any(axis=1) & ~finished
+        stop = finished | unbounded
+        if stop.any():
+            done = np.nonzero(finished)[0]
+            if done.size:
+                status[ids[done]] = OPTIMAL
+                vals = np.zeros((done.size, n))
+                np.put_along_axis(vals, basis[done], T[done, :m, n], axis=1)
+                z[ids[done]] = vals
+            status[ids[unbounded]] = UNBOUNDED
+            keep = ~stop
+            if not keep.any():
+                ids = ids[:0]
+                break
+            T, basis, ids, stall = T[keep], basis[keep], ids[keep], stall[keep]
+            col, colv, pos = col[keep], colv[keep], pos[keep]
+            r = np.arange(ids.size)
+        rhs = T[:, :m, n]
+        ratios = np.where(pos, rhs / np.where(pos, colv, 1.0), np.inf)
+        best = ratios.min(axis=1)
+        ties = ratios <= (best + _TOL * np.maximum(1.0, np.abs(best)))[:, None]
+        row = np.argmin(np.where(ties, basis, np.iinfo(np.int64).max), axis=1)
+        stall = np.where(best <= _TOL, stall + 1, 0)
+        prow = T[r, row, :] / T[r, row, col][:, None]
+        factor = T[r, :, col]
+        factor[r, row] = 0.0
+        T -= factor[:, :, None] * prow[:, None, :]
+        T[r, row, :] = prow
+        basis[r, row] = col
+    status[ids] = ITERATION_LIMIT
+    return status, z

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from riskpanel.functions.rowwise import round_half_even, row_mean, row_sum, safe_divide, strict_sum
 from riskpanel.operators.breaks import natural_breaks
 from riskpanel.operators.classify import assign_breaks, quantile_bands, sigma_bands
-from riskpanel.operators.frontier import efficiency
+from riskpanel.operators.frontier import DEFAULT_BLOCK, efficiency
 from riskpanel.operators.rank import fiscal_cumsum
 from riskpanel.operators.scale import minmax_scale, zscore
 from riskpanel.session import fresh_path, materialize
@@ -321,7 +321,7 @@ def _some_positive(col: str):
     return F.exists(F.col(col), lambda v: v > 0)
 
 
-def vulnerability_scores(panel: DataFrame, block_size: int = 4096) -> DataFrame:
+def vulnerability_scores(panel: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Keyed table of ``efficiency``, ``landd_score`` and ``vulnerability`` (5 = least efficient)."""
     vec = vulnerability_inputs_table(panel)
     vec = vec.withColumn("eligible", F.col("complete") & _some_positive("inputs"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskpanel.operators.classify import equal_width_bins
+from riskpanel.operators.frontier import DEFAULT_BLOCK
 from riskpanel.operators.topsis import topsis
 from riskpanel.plans import factors as fx
 from riskpanel.session import materialize
@@ -54,7 +55,7 @@ def scored_factors(panel: DataFrame) -> DataFrame:
     return fx.response_scores(work, keep_totals=True)
 
 
-def unit_risk(panel: DataFrame, block_size: int = 4096) -> DataFrame:
+def unit_risk(panel: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """The unit risk table: the panel, the four factors, their diagnostics and the composite score.
 
     The panel is written once because both the factor columns and the
