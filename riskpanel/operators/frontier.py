@@ -20,9 +20,9 @@ The job, for groups too large for one task:
    swap it for that mix, so dropping it changes no score: the pruning is
    exact.
 3. Every unit of the group is scored against the group's surviving
-   candidates, in as many tasks as the group has blocks
-   (``cogroup.applyInPandas`` on (group, block), with the candidates
-   copied to each block).
+   candidates, about ``task_size`` units per task
+   (``cogroup.applyInPandas`` on (group, task), with the candidates
+   copied once to each task).
 
 Groups with a single block are scored directly in step 2.
 """
@@ -46,9 +46,12 @@ FAILED = "failed"
 
 _PEER_MIN = 1e-9
 
-# Units per block.  Blocks bound the size of one task's programmes and spread
-# a large month over many tasks; pruning inside a block is exact.
-DEFAULT_BLOCK = 256
+# Units per pruning block: small blocks make the pruning programmes cheap, and
+# pruning inside a block is exact.
+DEFAULT_BLOCK = 128
+# Units scored per task against the group's candidates.  The candidates are
+# copied once per task, so this bounds the copies, not the block size.
+DEFAULT_TASK = 512
 
 PEER_TYPE = T.ArrayType(
     T.StructType([T.StructField("object_id", T.StringType()), T.StructField("weight", T.DoubleType())])
@@ -242,11 +245,14 @@ def _candidates(block: pd.DataFrame, id_col: str, returns: str, orientation: str
     return block[keep.to_numpy()]
 
 
-def _solver_partitions(df: DataFrame) -> int:
-    """Enough partitions that a few heavy (group, block) tasks do not land on one core."""
-    spark = df.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(configured, 4 * spark.sparkContext.defaultParallelism)
+def _solver_partitions(spark, keys: int) -> int:
+    """Partitions for ``keys`` heavy (group, block) tasks.
+
+    Up to 16 per core, so a few heavy keys rarely share a core, but never
+    more than there are keys, so a small input schedules no empty tasks.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, min(keys, 16 * cores))
 
 
 def efficiency(
@@ -259,6 +265,7 @@ def efficiency(
     block_size: int = DEFAULT_BLOCK,
     n_inputs: int | None = None,
     n_outputs: int | None = None,
+    task_size: int = DEFAULT_TASK,
 ) -> DataFrame:
     """Scores rows of ``df`` (``by``, ``id_col``, ``inputs``, ``outputs``, ``eligible``).
 
@@ -294,11 +301,18 @@ def efficiency(
     names = [f.name for f in out_schema.fields]
 
     elig = df.filter(F.col("eligible")).select(*by, id_col, "inputs", "outputs")
-    sizes = elig.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).withColumn(
-        "_blocks", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(float(block_size)))).cast("long")
+    sizes = elig.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).withColumns(
+        {
+            "_blocks": F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(float(block_size)))).cast("long"),
+            "_tasks": F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(float(task_size)))).cast("long"),
+        }
     )
-    elig = attach(elig, sizes, by, "inner").withColumn(
-        "_block", F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.col("_blocks"))
+    key = F.col(id_col).cast("string")
+    elig = attach(elig, sizes, by, "inner").withColumns(
+        {
+            "_block": F.pmod(F.xxhash64(key), F.col("_blocks")),
+            "_task": F.pmod(F.xxhash64(key, F.lit("task")), F.col("_tasks")),
+        }
     )
 
     def score_single(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -318,21 +332,26 @@ def efficiency(
     # The programmes are CPU-bound Python work on little data, so the groups are
     # spread over an explicit number of partitions; adaptive execution would
     # otherwise coalesce the small shuffle into a single task.
-    parts = _solver_partitions(df)
+    # One small aggregate over the per-group sizes (one row per group) sets the task count.
+    counts = sizes.agg(F.sum("_blocks").alias("b"), F.sum("_tasks").alias("t")).first()
+    parts = _solver_partitions(df.sparkSession, int((counts["b"] or 0) + (counts["t"] or 0)))
     single = elig.filter(F.col("_blocks") == 1).select(*by, id_col, "inputs", "outputs", "_block")
     single = single.repartition(parts, *by, "_block")
     scored_single = single.groupBy(*by, "_block").applyInPandas(score_single, out_schema)
 
-    multi = elig.filter(F.col("_blocks") > 1).select(*by, id_col, "_block", "inputs", "outputs")
-    multi = multi.repartition(parts, *by, "_block")
-    cands = multi.groupBy(*by, "_block").applyInPandas(prune, vec_schema).drop("_block")
-    salts = sizes.filter(F.col("_blocks") > 1).select(
-        *by, F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)).alias("_block")
+    multi = elig.filter(F.col("_blocks") > 1)
+    blocks = multi.select(*by, id_col, "_block", "inputs", "outputs").repartition(parts, *by, "_block")
+    cands = blocks.groupBy(*by, "_block").applyInPandas(prune, vec_schema).drop("_block")
+    # Every scoring task of a group gets its own copy of the group's candidates.
+    fan_out = sizes.filter(F.col("_blocks") > 1).select(
+        *by, F.explode(F.sequence(F.lit(0).cast("long"), F.col("_tasks") - 1)).alias("_task")
     )
-    copies = attach(cands, salts, by, "inner")
+    # Both sides share one partitioning on (group, task), so the cogroup adds no exchange.
+    copies = attach(cands, fan_out, by, "inner").repartition(parts, *by, "_task")
+    units = multi.select(*by, id_col, "_task", "inputs", "outputs").repartition(parts, *by, "_task")
     scored_multi = (
-        multi.groupBy(*by, "_block")
-        .cogroup(copies.groupBy(*by, "_block"))
+        units.groupBy(*by, "_task")
+        .cogroup(copies.groupBy(*by, "_task"))
         .applyInPandas(score_multi, out_schema)
     )
 

@@ -58,7 +58,7 @@ def test_variable_returns_at_least_constant_returns(spark):
 def test_block_pruning_gives_the_same_scores(spark):
     df = _vectors(spark, _random_rows(3, 60, 3, 2))
     whole = _scores(df, block_size=4096)
-    blocked = _scores(df, block_size=7)
+    blocked = _scores(df, block_size=7, task_size=20)
     assert whole.keys() == blocked.keys()
     for k in whole:
         assert blocked[k] == pytest.approx(whole[k], abs=1e-7)
