@@ -197,3 +197,12 @@ def test_long_wide_round_trip_and_duplicate_cell(spark):
     dup = long.unionByName(long.limit(1))
     with pytest.raises(Exception, match="duplicate cell"):
         to_wide(dup, ["object_id", "timeperiod"], "factor", "score", ["a", "b"]).collect()
+
+
+def test_export_names_fail_on_collision(spark):
+    from riskpanel.plans.district import to_export_names
+
+    ok = to_export_names(spark.createDataFrame([(1, 2)], "mean_rain int, `Max Rain` int"))
+    assert ok.columns == ["mean-rain", "max-rain"]
+    with pytest.raises(ValueError, match="collide"):
+        to_export_names(spark.createDataFrame([(1, 2)], "mean_rain int, `mean rain` int"))
