@@ -69,16 +69,28 @@ def equal_width_bins(df: DataFrame, col: str, out: str, by: Sequence[str] = ("ti
 
     A constant group gets the middle class; a null value gets null.
     """
-    work = with_group_stats(df, by, {"_mn": F.min(col), "_mx": F.max(col)})
-    step = (F.col("_mx") - F.col("_mn")) / F.lit(float(k))
-    cuts = [F.lit(float(i)) * step + F.col("_mn") for i in range(1, k)]
-    cls = F.lit(1) + count_below(F.col(col), cuts)
-    cls = (
-        F.when(F.col(col).isNull(), F.lit(None))
-        .when(F.col("_mx") == F.col("_mn"), F.lit((k + 1) // 2))
-        .otherwise(cls)
-    )
-    return work.withColumn(out, cls.cast("int")).drop("_mn", "_mx")
+    return equal_width_bins_many(df, [(col, out)], by, k)
+
+
+def equal_width_bins_many(
+    df: DataFrame, columns: Sequence[tuple[str, str]], by: Sequence[str] = ("timeperiod",), k: int = 5
+) -> DataFrame:
+    """``equal_width_bins`` for several ``(column, out)`` pairs with one grouped aggregate for all of them."""
+    aggs = {}
+    for i, (col, _) in enumerate(columns):
+        aggs[f"_mn{i}"] = F.min(col)
+        aggs[f"_mx{i}"] = F.max(col)
+    work = with_group_stats(df, by, aggs)
+    classes = {}
+    for i, (col, out) in enumerate(columns):
+        mn, mx = F.col(f"_mn{i}"), F.col(f"_mx{i}")
+        step = (mx - mn) / F.lit(float(k))
+        cuts = [F.lit(float(j)) * step + mn for j in range(1, k)]
+        cls = F.lit(1) + count_below(F.col(col), cuts)
+        classes[out] = (
+            F.when(F.col(col).isNull(), F.lit(None)).when(mx == mn, F.lit((k + 1) // 2)).otherwise(cls).cast("int")
+        )
+    return work.withColumns(classes).drop(*aggs.keys())
 
 
 def equal_frequency_bins(

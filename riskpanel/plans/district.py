@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskpanel.functions.periods import fiscal_year, is_monsoon
 from riskpanel.functions.rowwise import round_half_even, row_sum
-from riskpanel.operators.classify import equal_width_bins
+from riskpanel.operators.classify import equal_width_bins, equal_width_bins_many
 from riskpanel.operators.rank import rank_desc, top_k
 from riskpanel.operators.scale import minmax_scale
 from riskpanel.plans import factors as fx
@@ -242,16 +242,14 @@ CLASS_ROLLUP = [("flood_hazard", "hazard"), ("exposure", "exposure"), ("governme
 def class_rollup(units: DataFrame, classes=CLASS_ROLLUP) -> DataFrame:
     work = with_district_id(units)
     means = work.groupBy("district_id", "timeperiod").agg(*[F.avg(c).alias(f"{n}_mean") for c, n in classes])
-    for _, n in classes:
-        means = equal_width_bins(means, f"{n}_mean", f"{n}_class", by=())
-    return means
+    return equal_width_bins_many(means, [(f"{n}_mean", f"{n}_class") for _, n in classes], by=())
 
 
 def district_class_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Unit factor classes averaged per district-month and re-binned over all district-months."""
     cols = sorted(set(fx.HAZARD_VARS) | set(fx.EXPOSURE_VARS) | set(fx.RESPONSE_VARS))
     panel = load_current_panel(spark, root, cols)
-    units = fx.response_scores(fx.exposure_scores(fx.hazard_scores(panel)))
+    units = fx.factor_classes(panel)
     out = with_district_name(class_rollup(units), spark, root)
     return out.select(
         "district_id", "district", "timeperiod", "hazard_mean", "exposure_mean", "response_mean",
@@ -378,8 +376,7 @@ def publication(units: DataFrame, lookup: DataFrame) -> DataFrame:
     classes = with_district_id(units).groupBy("district_id", "timeperiod").agg(
         *[F.avg(c).alias(f"_{n}_mean") for c, n in PUBLISHED_CLASSES]
     )
-    for _, n in PUBLISHED_CLASSES:
-        classes = equal_width_bins(classes, f"_{n}_mean", n, by=())
+    classes = equal_width_bins_many(classes, [(f"_{n}_mean", n) for _, n in PUBLISHED_CLASSES], by=())
     classes = classes.drop(*[f"_{n}_mean" for _, n in PUBLISHED_CLASSES])
     districts = districts.join(classes, ["district_id", "timeperiod"], "left").join(lookup, "district_id", "left")
     districts = districts.withColumn("level", F.lit("district")).withColumnRenamed("district_id", "object_id")

@@ -235,6 +235,19 @@ def response_with_totals(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def factor_classes(panel: DataFrame) -> DataFrame:
+    """Keys, ``financial_year`` and the hazard, exposure and response scores and classes.
+
+    Each factor is computed from the panel on its own and the narrow keyed
+    results are joined, so no factor's grouped statistics sit on top of
+    another's (each "statistics joined back" step reads its input twice).
+    """
+    hazard = hazard_scores(panel).select(*KEYS, "flood_hazard_float", "flood_hazard")
+    exposure = exposure_scores(panel).select(*KEYS, "exposure_score", "exposure")
+    response = response_scores(panel).select(*KEYS, "financial_year", "response_score", "government_response")
+    return hazard.join(exposure, KEYS).join(response, KEYS)
+
+
 # ---------------------------------------------------------------- vulnerability
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskpanel.functions.periods import fiscal_year
 from riskpanel.operators.rank import to_long, to_wide
-from riskpanel.plans.factors import HAZARD_VARS, KEYS, exposure_scores, hazard_scores, response_scores
+from riskpanel.plans.factors import HAZARD_VARS, KEYS, factor_classes
 from riskpanel.sources.panel import load_current_panel, with_district_id
 from riskpanel.sources.tables import REGISTRY, read_table
 
@@ -62,7 +62,7 @@ def unit_transpose(spark: SparkSession, root: str, units: Sequence[str] | None =
     """
     cols = sorted(set(HAZARD_VARS) | {"sum_population", "total_hhd", "total_tender_awarded_value", "sdrf_sanctions_awarded_value", "sdrf_tenders_awarded_value"})
     panel = load_current_panel(spark, root, cols)
-    scores = response_scores(exposure_scores(hazard_scores(panel)))
+    scores = factor_classes(panel)
     scores = scores.select(*KEYS, "flood_hazard_float", "exposure_score", "response_score")
     if units is None:
         units = sheet_units(read_table(spark, root, REGISTRY))

@@ -48,23 +48,34 @@ def score_risk(df: DataFrame, criteria=RISK_CRITERIA) -> DataFrame:
 
 
 def scored_factors(panel: DataFrame) -> DataFrame:
-    """Hazard, exposure and response columns (plus fiscal running totals) on the current panel."""
-    work = fx.hazard_scores(panel)
-    work = fx.exposure_scores(work)
-    work = fx.running_totals(work)
-    return fx.response_scores(work, keep_totals=True)
+    """Hazard, exposure and response columns (plus fiscal running totals) on the current panel.
+
+    Each factor is computed from the panel on its own and the narrow keyed
+    results are joined back.  Chaining them instead would stack every
+    factor's group statistics on top of the previous factor's, and each
+    "statistics joined back" step reads its input twice, so the plan (and
+    the work) would double per step.
+    """
+    hazard = fx.hazard_scores(panel).select(*KEYS, "flood_hazard_float", "flood_hazard")
+    exposure = fx.exposure_scores(panel).select(*KEYS, "exposure_score", "exposure")
+    totals = [f"{c}_fy_cumsum" for c in fx.CUMSUM_VARS]
+    response = fx.response_scores(fx.running_totals(panel), keep_totals=True).select(
+        *KEYS, "financial_year", *totals, "response_score", "government_response"
+    )
+    return panel.join(hazard, KEYS, "left").join(exposure, KEYS, "left").join(response, KEYS, "left")
 
 
 def unit_risk(panel: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """The unit risk table: the panel, the four factors, their diagnostics and the composite score.
 
-    The panel is written once because both the factor columns and the
-    frontier job read it.
+    The panel is written once because the factor columns and the frontier
+    job both read it; the joined factors are written before the composite
+    score so its two grouped steps read a table, not the factor plans.
     """
     panel = materialize(panel, "current_panel")
     scored = scored_factors(panel)
     vul = fx.vulnerability_scores(panel, block_size=block_size)
-    joined = scored.join(vul, KEYS, "left")
+    joined = materialize(scored.join(vul, KEYS, "left"), "unit_factors")
     return score_risk(joined)
 
 
@@ -87,9 +98,12 @@ def composite_risk_score(spark: SparkSession, root: str) -> DataFrame:
 def topsis_three_factor_risk(spark: SparkSession, root: str) -> DataFrame:
     """Monthly TOPSIS on hazard, exposure and response classes, its five classes and the monthly rank."""
     cols = sorted(set(fx.HAZARD_VARS) | set(fx.EXPOSURE_VARS) | set(fx.RESPONSE_VARS))
-    panel = load_current_panel(spark, root, cols)
-    work = fx.response_scores(fx.exposure_scores(fx.hazard_scores(panel)))
-    work = score_risk(work, THREE_FACTOR_CRITERIA)
+    panel = materialize(load_current_panel(spark, root, cols), "current_panel")
+    hazard = fx.hazard_scores(panel).select(*KEYS, "flood_hazard")
+    exposure = fx.exposure_scores(panel).select(*KEYS, "exposure")
+    response = fx.response_scores(panel).select(*KEYS, "government_response")
+    classes = materialize(hazard.join(exposure, KEYS).join(response, KEYS), "unit_classes")
+    work = score_risk(classes, THREE_FACTOR_CRITERIA)
     w = Window.partitionBy("timeperiod").orderBy(F.col("topsis_score").desc_nulls_last(), F.col("object_id").asc())
     work = work.withColumn("risk_rank", F.row_number().over(w).cast("int"))
     return work.select(*KEYS, "topsis_score", "risk_score", "risk_rank")
