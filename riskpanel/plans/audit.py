@@ -131,28 +131,31 @@ def dictionary_reconcile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def describe_indicators(spark: SparkSession, root: str) -> DataFrame:
-    """Count, mean, sample deviation, min, max and adjusted skew of every numeric indicator."""
+    """Count, mean, sample deviation, min, max and adjusted skew of every numeric indicator.
+
+    The panel is unpivoted to (indicator, value) and grouped by indicator:
+    a handful of aggregates that aggregate partially to one row per
+    indicator per task, instead of one very wide aggregate over every column.
+    """
     panel = load_current_panel(spark, root)
     doubles = [f.name for f in panel.schema.fields if isinstance(f.dataType, DoubleType)]
-    aggs = []
-    for i, c in enumerate(doubles):
-        n = F.count(c)
-        adj = F.sqrt(n * (n - 1)) / (n - 2)
-        skew = F.when(n < 3, F.lit(None).cast("double")).when(F.min(c) == F.max(c), F.lit(0.0)).otherwise(
-            F.skewness(c) * F.when(n >= 3, adj)
-        )
-        aggs.append(
-            F.struct(
-                F.lit(c).alias("indicator"),
-                n.cast("long").alias("n"),
-                F.avg(c).alias("mean"),
-                F.stddev_samp(c).alias("stddev"),
-                F.min(c).alias("min"),
-                F.max(c).alias("max"),
-                skew.alias("skew"),
-            ).alias(f"_s{i}")
-        )
-    return _unpivot_structs(panel.agg(*aggs), len(aggs))
+    long = panel.unpivot(KEYS, doubles, "indicator", "value")
+    stats = long.groupBy("indicator").agg(
+        F.count("value").alias("n"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("stddev"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+        F.skewness("value").alias("_g1"),
+    )
+    n = F.col("n")
+    adj = F.sqrt(n * (n - 1)) / (n - 2)
+    skew = (
+        F.when(n < 3, F.lit(None).cast("double"))
+        .when(F.col("min") == F.col("max"), F.lit(0.0))
+        .otherwise(F.col("_g1") * F.when(n >= 3, adj))
+    )
+    return stats.select("indicator", n.cast("long").alias("n"), "mean", "stddev", "min", "max", skew.alias("skew"))
 
 
 def indicator_histogram(spark: SparkSession, root: str) -> DataFrame:
