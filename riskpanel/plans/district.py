@@ -258,17 +258,23 @@ def district_class_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def aggregate_by_name(spark: SparkSession, root: str) -> DataFrame:
-    """Every indicator per district and fiscal year: summed when its name signals an amount, else averaged."""
+    """Every indicator per district and fiscal year: summed when its name signals an amount, else averaged.
+
+    The panel is unpivoted to (indicator, value) and grouped by district,
+    year and indicator, so the aggregate stays a few expressions wide
+    whatever the number of indicators.
+    """
     panel = with_district_id(load_current_panel(spark, root))
     panel = panel.withColumn("financial_year", fiscal_year(F.col("timeperiod")))
     doubles = [f.name for f in panel.schema.fields if f.dataType.typeName() == "double"]
-    aggs = [
-        F.struct(F.lit(c).alias("indicator"), F.lit(name_rule(c)).alias("rule"), rule_aggregate(c, name_rule(c)).cast("double").alias("value")).alias(f"_a{i}")
-        for i, c in enumerate(doubles)
-    ]
-    wide = panel.groupBy("district_id", "financial_year").agg(*aggs)
-    long = wide.select("district_id", "financial_year", F.explode(F.array(*[F.col(f"_a{i}") for i in range(len(doubles))])).alias("_a"))
-    return long.select("district_id", "financial_year", "_a.indicator", "_a.rule", "_a.value")
+    rules = F.create_map(*[x for c in doubles for x in (F.lit(c), F.lit(name_rule(c)))])
+    long = panel.unpivot(["district_id", "financial_year"], doubles, "indicator", "v")
+    agg = long.groupBy("district_id", "financial_year", "indicator").agg(
+        F.coalesce(F.sum("v"), F.lit(0.0)).alias("_sum"), F.avg("v").alias("_mean")
+    )
+    rule = rules[F.col("indicator")]
+    value = F.when(rule == "sum", F.col("_sum")).otherwise(F.col("_mean"))
+    return agg.select("district_id", "financial_year", "indicator", rule.alias("rule"), value.cast("double").alias("value"))
 
 
 # Roll-up rules from unit rows to district-month rows; names as on the unit risk table.
