@@ -53,12 +53,12 @@ def clean_ledger_job(spark: SparkSession, root: str, out_dir: str) -> tuple[Data
     the finished tables instead of writing them again.
     """
     out = out_dir.rstrip("/")
+    # The normalisation (dedup and district join) runs once; both tables read its written result.
+    normalised = restartable_table(spark, f"{out}/normalised", lambda: normalised_ledger(spark, root))
     clean = restartable_table(
-        spark, f"{out}/clean", lambda: normalised_ledger(spark, root).filter(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
-    )
-    rejects = restartable_table(
-        spark, f"{out}/rejects", lambda: normalised_ledger(spark, root).filter(F.col("reason").isNotNull())
+        spark, f"{out}/clean", lambda: normalised.filter(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
     )
+    rejects = restartable_table(spark, f"{out}/rejects", lambda: normalised.filter(F.col("reason").isNotNull()))
     return clean, rejects
 
 
