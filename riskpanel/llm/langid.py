@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskpanel.llm.text import send_texts_in_small_batches
+
 UNKNOWN = "und"
 
 #: Bytes are folded into 64 classes: 0 for ASCII other than letters, 1-26 for
@@ -24,7 +26,7 @@ CLASSES = 64
 GRAMS = CLASSES**3
 
 #: Bytes of text whose trigrams are held in memory at a time.
-SLICE = 4_000_000
+SLICE = 1_000_000
 
 
 def _byte_classes() -> np.ndarray:
@@ -106,6 +108,7 @@ def train(labelled: DataFrame, grams: int = 2048) -> LanguageModel:
             seen = np.flatnonzero(total[1:]) + 1
             yield pd.DataFrame({"lang": lang, "gram": seen, "n": total[seen]})
 
+    send_texts_in_small_batches(labelled.sparkSession)
     known = labelled.select("text", "lang").where("text is not null and lang is not null")
     sums = known.mapInPandas(count, "lang string, gram int, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     rows = sums.collect()

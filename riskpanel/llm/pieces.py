@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskpanel.llm.text import send_texts_in_small_batches
+
 BLANK = "▁"
 
 #: Stretches that end where no piece of the vocabulary reaches across: at line ends, before blanks and after letters.
@@ -31,7 +33,7 @@ LETTER, OTHER = r"[^\W\d_²³¹]", r"[^\w \n]|[\d_²³¹]"
 STRETCH = re.compile(rf" *{LETTER}+|\n| *(?:{OTHER})+{LETTER}*| +")
 
 #: A worker remembers the encoding of stretches up to this length; at this number it starts afresh and keeps one older set.
-LONGEST, REMEMBERED = 40, 300_000
+LONGEST, REMEMBERED = 40, 100_000
 
 
 class PieceCodec:
@@ -159,20 +161,26 @@ class PieceColumns:
     """Column functions for one model; the vocabulary is read once and sent to the executors."""
 
     def __init__(self, spark: SparkSession, model_file: str | None = None):
+        send_texts_in_small_batches(spark)
         pieces = read_vocabulary(model_file or default_model())
         self.name = hashlib.sha256(repr(pieces).encode("utf-8")).hexdigest()
         self.vocabulary = spark.sparkContext.broadcast(pieces)
 
     def encode(self, text: Column) -> Column:
-        """Piece ids of a text; null for null, none for the empty text."""
+        """Struct of ``ids``, the pieces of a text, and ``exact``, whether decoding them gives it back.
+
+        Null has null ids and is exact; the empty text has no ids.
+        """
         name, vocabulary = self.name, self.vocabulary
 
-        @F.pandas_udf("array<int>")
-        def ids(texts: pd.Series) -> pd.Series:
+        @F.pandas_udf("ids array<int>, exact boolean")
+        def pieces(texts: pd.Series) -> pd.DataFrame:
             codec = _codec(name, vocabulary)
-            return pd.Series([None if t is None else np.array(codec.encode(t), np.int32) for t in texts], dtype=object)
+            ids = [None if t is None else np.array(codec.encode(t), np.int32) for t in texts]
+            exact = [i is None or codec.decode(i.tolist()) == t for i, t in zip(ids, texts, strict=True)]
+            return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "exact": exact})
 
-        return ids(text)
+        return pieces(text)
 
     def decode(self, ids: Column) -> Column:
         """The text of piece ids; null for null."""
@@ -193,9 +201,6 @@ def encode_documents(docs: DataFrame, model_file: str | None = None) -> DataFram
     ids, n_ids and ``exact``: whether decoding gives the text back.  A null
     text has null ids, n_ids 0 and is exact.
     """
-    columns = PieceColumns(docs.sparkSession, model_file)
-    encoded = docs.select("doc_id", "text", columns.encode(F.col("text")).alias("ids"))
-    return encoded.select(
-        "doc_id", "ids", F.greatest(F.size("ids"), F.lit(0)).cast("long").alias("n_ids"),
-        columns.decode(F.col("ids")).eqNullSafe(F.col("text")).alias("exact"),
-    )
+    pieces = PieceColumns(docs.sparkSession, model_file).encode(F.col("text"))
+    n_ids = F.greatest(F.size("pieces.ids"), F.lit(0)).cast("long")
+    return docs.select("doc_id", pieces.alias("pieces")).select("doc_id", "pieces.ids", n_ids.alias("n_ids"), "pieces.exact")

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from riskpanel.llm.components import connected_components
+from riskpanel.llm.text import send_texts_in_small_batches
 from riskpanel.session import materialize
 
 BITS = 64
@@ -121,6 +122,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) ->
     zero and so form one group.  Rows with a null doc_id keep their row and
     take part in linking; a group of only such rows has a null component_id.
     """
+    send_texts_in_small_batches(docs.sparkSession)
     prints = materialize(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("print")), "prints")
     distinct = materialize(prints.groupBy("print").agg(F.min("doc_id").alias("least_id")), "distinct-prints")
     groups = connected_components(fingerprint_links(distinct.select("print"), radius))

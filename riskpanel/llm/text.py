@@ -5,11 +5,22 @@ A word is a run of characters other than the six ASCII white-space ones.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SPACES = " \t\n\x0b\x0c\r"
 
+#: Texts sent to a Python worker at a time.
+TEXTS_PER_BATCH = 500
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def send_texts_in_small_batches(spark: SparkSession) -> None:
+    """Lowers the session's Arrow batch size: Spark's 10,000 rows of long texts would fill a Python worker's memory."""
+    current = int(spark.conf.get(BATCH_SETTING))
+    if not 0 < current <= TEXTS_PER_BATCH:
+        spark.conf.set(BATCH_SETTING, str(TEXTS_PER_BATCH))
+
 
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once, whatever the optimiser collapses."""
