@@ -188,7 +188,8 @@ def identify(text: Column, model: LanguageModel, penalty: float = 3.0) -> Column
                 out.append((model.languages[best], float(min(1.0, row[best])), found) if ok else (UNKNOWN, 0.0, []))
         return pd.DataFrame(out, columns=["lang", "score", "languages"])
 
-    return predict(text)
+    # Not deterministic for the planner, which would else run it once for a filter and again for the result.
+    return predict.asNondeterministic()(text)
 
 
 def held_out(doc_id: Column, folds: int = 4, fold: int = 2) -> Column:
@@ -209,5 +210,5 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The documents whose language can be told; a missing ``lang`` is filled in."""
-    told = docs.withColumn("__told", identify(F.col("text"), model)["lang"]).where(F.col("__told") != UNKNOWN)
-    return told.withColumn("lang", F.coalesce("lang", "__told")).select(*docs.columns)
+    told = docs.withColumn("__told", identify(F.col("text"), model)).where(F.col("__told.lang") != UNKNOWN)
+    return told.withColumn("lang", F.coalesce("lang", "__told.lang")).select(*docs.columns)

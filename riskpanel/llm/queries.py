@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskpanel.llm import langid, mixing, pieces, secret_scan, simhash
+from riskpanel.llm import chat, langid, licenses, mixing, pieces, quality_rules, secret_scan, sharding, simhash, vectors
 from riskpanel.sources.tables import read_table
 
 
@@ -32,3 +32,28 @@ def identify_languages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints differ in at most three bits."""
     return simhash.near_duplicates(read_table(spark, root, "documents"))
+
+
+def judge_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality verdict on every document, by fixed checks and rules learned from the labelled ones."""
+    return quality_rules.judge_quality(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def assign_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Eight shards of near equal bytes that keep equal texts together."""
+    return sharding.assign_shards(read_table(spark, root, "documents"))
+
+
+def link_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links between embeddings of one label with a cosine of 0.98 or more, and their components."""
+    return vectors.link_vectors(read_table(spark, root, "embeddings"))
+
+
+def scan_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """License statements in every document."""
+    return licenses.scan_licenses(read_table(spark, root, "documents"))
+
+
+def format_chats(spark: SparkSession, root: str) -> DataFrame:
+    """Every conversation with legal roles, rendered turn by turn."""
+    return chat.format_chats(read_table(spark, root, "conversations"))

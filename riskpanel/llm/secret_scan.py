@@ -82,12 +82,9 @@ def evidence(token: Column, uniform_level: float = 0.001, change_rate: float = 0
 
     The three tests share ``uniform_level``; tails are bounded by
     ``exp(-z * z / 2)``.  As text, neighbouring characters change between
-    digit, capital and small letter with a chance of ``change_rate`` at most.
+    digit, capital and small letter with a chance of ``change_rate`` at most;
+    a small letter after a capital is no change, as capitals start words.
     """
-    body = F.rtrim(token, F.lit("="))
-    alphabet = F.lit(URL_SAFE)
-    for pattern, symbols in reversed(ENCODINGS):
-        alphabet = F.when(F.col("body").rlike(pattern), F.lit(symbols)).otherwise(alphabet)
 
     def tests(x: Column) -> Column:
         n, k = F.size(x.v).cast("double"), x.k.cast("double")
@@ -102,7 +99,8 @@ def evidence(token: Column, uniform_level: float = 0.001, change_rate: float = 0
         serial = products / ((k * k - 1) / 12) / F.sqrt(n - 1)
         worst = F.greatest(F.abs(chi), F.abs(runs), F.abs(serial))
         random = 3 * F.exp(-worst * worst / 2) >= uniform_level
-        rate = F.size(F.filter(pairs, lambda i: F.get(x.c, i) != F.get(x.c, i - 1))) / (n - 1)
+        steps = F.transform(pairs, lambda i: F.concat(F.get(x.c, i - 1), F.get(x.c, i)))
+        rate = F.size(F.filter(steps, lambda s: s.isin("0A", "0a", "A0", "a0", "aA"))) / (n - 1)
         gain = rate * F.log(rate / change_rate) + F.when(rate < 1, (1 - rate) * F.log((1 - rate) / (1 - change_rate))).otherwise(0.0)
         return F.when((n > 2) & random & (rate > change_rate), F.least(F.floor((n - 1) * gain * STEPS), F.lit(MOST))).otherwise(0).cast("int")
 
@@ -117,7 +115,7 @@ def evidence(token: Column, uniform_level: float = 0.001, change_rate: float = 0
                 F.length(a).alias("k"),
             ), tests))
 
-    return let(body, symbols)
+    return let(F.rtrim(token, F.lit("=")), symbols)
 
 
 def _outside(span: Column, known: Column) -> Column:
