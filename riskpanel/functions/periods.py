@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A valid period: four digits, an underscore, a month 01-12.  Nothing else.
-PERIOD_PATTERN = r"^[0-9]{4}_(0[1-9]|1[0-2])$"
+PERIOD_PATTERN = r"^[0-9]{4}_(0[1-9]|1[0-2])\z"
 
 # Months of the monsoon season (June to September).
 MONSOON_MONTHS = (6, 7, 8, 9)

@@ -25,11 +25,6 @@ from pyspark.sql import types as T
 
 from riskpanel.operators.grouping import attach
 
-# Up to this many distinct values a layer is one vectorised minimum over the
-# full segment-cost matrix (n x n doubles); above it, divide and conquer.
-_QUADRATIC_LIMIT = 2000
-
-
 def _segment_cost(P1, P2, W, i, j):
     """Within-class squared deviation of distinct values i..j (inclusive, arrays allowed)."""
     w = W[j + 1] - W[i]
@@ -38,28 +33,8 @@ def _segment_cost(P1, P2, W, i, j):
     return np.maximum(s2 - s1 * s1 / w, 0.0)
 
 
-def _cost_matrix(P1, P2, W, n):
-    """Segment costs for every (start, end) pair; +inf where start > end."""
-    starts = np.arange(n)[:, None]
-    ends = np.arange(n)[None, :]
-    cost = _segment_cost(P1, P2, W, np.minimum(starts, ends), ends)
-    return np.where(starts <= ends, cost, np.inf)
-
-
-def _layer_quadratic(prev, C, c, n):
-    """One layer as a single minimum over starts; ties take the earliest start."""
-    shifted = np.full(n, np.inf)
-    shifted[1:] = prev[:-1]
-    shifted[: c - 1] = np.inf
-    vals = shifted[:, None] + C
-    arg = np.argmin(vals, axis=0)
-    cur = vals[arg, np.arange(n)]
-    cur[: c - 1] = np.inf
-    return cur, arg.astype(np.int64)
-
-
-def _layer_divide(prev, P1, P2, W, c, n):
-    """Same layer in O(n log n), using the monotonicity of the optimal split point."""
+def _next_layer(prev, P1, P2, W, c, n):
+    """One more class in O(n log n), using the monotonicity of the optimal split point."""
     cur = np.full(n, np.inf)
     arg = np.zeros(n, dtype=np.int64)
     stack = [(c - 1, n - 1, c - 1, n - 1)]
@@ -89,12 +64,8 @@ def jenks_class_maxima(values: np.ndarray, weights: np.ndarray, k: int) -> list[
     P2 = np.concatenate([[0.0], np.cumsum(weights * centred * centred)])
     prev = _segment_cost(P1, P2, W, np.zeros(n, dtype=np.int64), np.arange(n))
     args = []
-    C = _cost_matrix(P1, P2, W, n) if n <= _QUADRATIC_LIMIT else None
     for c in range(2, k + 1):
-        if C is not None:
-            cur, arg = _layer_quadratic(prev, C, c, n)
-        else:
-            cur, arg = _layer_divide(prev, P1, P2, W, c, n)
+        cur, arg = _next_layer(prev, P1, P2, W, c, n)
         args.append(arg)
         prev = cur
     # Walk back from the last value to recover the class ends.

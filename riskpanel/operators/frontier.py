@@ -22,10 +22,7 @@ The job, for groups too large for one task:
 3. Every unit of the group is scored against the group's surviving
    candidates, about ``task_size`` units per task
    (``cogroup.applyInPandas`` on (group, task), with the candidates
-   copied once to each task).
-
-Groups with a single block are scored directly in step 2.
-"""
+   copied once to each task)."""
 
 from __future__ import annotations
 
@@ -42,7 +39,6 @@ from riskpanel.operators.grouping import attach
 
 OK = "ok"
 EXCLUDED = "excluded"
-FAILED = "failed"
 
 _PEER_MIN = 1e-9
 
@@ -64,9 +60,8 @@ def _special_case(n_peers: int, yo: np.ndarray, returns: str, orientation: str):
         return None
     vrs = returns == "vrs"
     if orientation == "output":
-        if vrs:
-            return FAILED, None, None, 0.0
-        return lp.OPTIMAL, 0.0, np.zeros(n_peers), 0.0
+        # Any factor is feasible, so the score 1 / p is 0; under variable returns the weights still sum to one.
+        return lp.OPTIMAL, 0.0, np.zeros(n_peers), 1.0 if vrs else 0.0
     if not vrs:
         return lp.OPTIMAL, 0.0, np.zeros(n_peers), 0.0
     return None
@@ -217,10 +212,7 @@ def score_table(
     for i in range(len(units)):
         status, eff, lam, own = solved[i]
         if status != lp.OPTIMAL or eff is None:
-            effs.append(None)
-            statuses.append(FAILED)
-            mixes.append(None)
-            continue
+            raise ArithmeticError(f"the programme of unit {unit_ids[i]} has no optimum: {status}")
         effs.append(float(min(max(eff, 0.0), 1.0)))
         statuses.append(OK)
         if with_peers:
@@ -246,13 +238,8 @@ def _candidates(block: pd.DataFrame, id_col: str, returns: str, orientation: str
 
 
 def _solver_partitions(spark, keys: int) -> int:
-    """Partitions for ``keys`` heavy (group, block) tasks.
-
-    Up to 16 per core, so a few heavy keys rarely share a core, but never
-    more than there are keys, so a small input schedules no empty tasks.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    return max(1, min(keys, 16 * cores))
+    """Partitions for ``keys`` heavy (group, block) tasks: about four keys each, and all cores at work where there are enough."""
+    return max(1, min(keys, spark.sparkContext.defaultParallelism), keys // 4)
 
 
 def efficiency(
@@ -315,15 +302,11 @@ def efficiency(
         }
     )
 
-    def score_single(pdf: pd.DataFrame) -> pd.DataFrame:
-        res = score_table(pdf, pdf, id_col, returns, orientation, with_peers, n_in, n_out)
-        return res[names]
-
     def prune(pdf: pd.DataFrame) -> pd.DataFrame:
         kept = _candidates(pdf, id_col, returns, orientation, n_in, n_out)
         return kept[[f.name for f in vec_schema.fields]]
 
-    def score_multi(units: pd.DataFrame, cands: pd.DataFrame) -> pd.DataFrame:
+    def score_task(units: pd.DataFrame, cands: pd.DataFrame) -> pd.DataFrame:
         if units.empty:
             return pd.DataFrame(columns=names)
         res = score_table(cands, units, id_col, returns, orientation, with_peers, n_in, n_out)
@@ -335,24 +318,19 @@ def efficiency(
     # One small aggregate over the per-group sizes (one row per group) sets the task count.
     counts = sizes.agg(F.sum("_blocks").alias("b"), F.sum("_tasks").alias("t")).first()
     parts = _solver_partitions(df.sparkSession, int((counts["b"] or 0) + (counts["t"] or 0)))
-    single = elig.filter(F.col("_blocks") == 1).select(*by, id_col, "inputs", "outputs", "_block")
-    single = single.repartition(parts, *by, "_block")
-    scored_single = single.groupBy(*by, "_block").applyInPandas(score_single, out_schema)
-
-    multi = elig.filter(F.col("_blocks") > 1)
-    blocks = multi.select(*by, id_col, "_block", "inputs", "outputs").repartition(parts, *by, "_block")
+    blocks = elig.select(*by, id_col, "_block", "inputs", "outputs").repartition(parts, *by, "_block")
     cands = blocks.groupBy(*by, "_block").applyInPandas(prune, vec_schema).drop("_block")
     # Every scoring task of a group gets its own copy of the group's candidates.
-    fan_out = sizes.filter(F.col("_blocks") > 1).select(
+    fan_out = sizes.select(
         *by, F.explode(F.sequence(F.lit(0).cast("long"), F.col("_tasks") - 1)).alias("_task")
     )
     # Both sides share one partitioning on (group, task), so the cogroup adds no exchange.
     copies = attach(cands, fan_out, by, "inner").repartition(parts, *by, "_task")
-    units = multi.select(*by, id_col, "_task", "inputs", "outputs").repartition(parts, *by, "_task")
-    scored_multi = (
+    units = elig.select(*by, id_col, "_task", "inputs", "outputs").repartition(parts, *by, "_task")
+    scored = (
         units.groupBy(*by, "_task")
         .cogroup(copies.groupBy(*by, "_task"))
-        .applyInPandas(score_multi, out_schema)
+        .applyInPandas(score_task, out_schema)
     )
 
     excluded = df.filter(~F.col("eligible")).select(
@@ -362,7 +340,7 @@ def efficiency(
         F.lit(EXCLUDED).alias("status"),
         F.lit(None).cast(PEER_TYPE).alias("peers"),
     )
-    result = scored_single.unionByName(scored_multi).unionByName(excluded)
+    result = scored.unionByName(excluded)
     if not with_peers:
         result = result.drop("peers")
     return result

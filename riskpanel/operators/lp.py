@@ -20,7 +20,6 @@ import numpy as np
 OPTIMAL = "optimal"
 INFEASIBLE = "infeasible"
 UNBOUNDED = "unbounded"
-ITERATION_LIMIT = "iteration_limit"
 
 _TOL = 1e-9
 _STALL = 30
@@ -33,11 +32,11 @@ def _pivot(T: np.ndarray, row: int, col: int) -> None:
     T -= np.outer(factor, T[row])
 
 
-def _run(T: np.ndarray, basis: np.ndarray, ncols: int, max_iter: int) -> str:
+def _run(T: np.ndarray, basis: np.ndarray, ncols: int) -> str:
     """Minimises the objective in the last row of T over the first ``ncols`` columns."""
     m = T.shape[0] - 1
     stall = 0
-    for _ in range(max_iter):
+    while True:
         d = T[m, :ncols]
         if stall >= _STALL:
             cand = np.nonzero(d < -_TOL)[0]
@@ -60,10 +59,9 @@ def _run(T: np.ndarray, basis: np.ndarray, ncols: int, max_iter: int) -> str:
         stall = stall + 1 if best <= _TOL else 0
         _pivot(T, row, col)
         basis[row] = col
-    return ITERATION_LIMIT
 
 
-def minimise(c: np.ndarray, A: np.ndarray, b: np.ndarray, max_iter: int = 20000):
+def minimise(c: np.ndarray, A: np.ndarray, b: np.ndarray):
     """Minimises ``c.z`` subject to ``A z = b``, ``z >= 0``.
 
     Rows with a negative right-hand side are negated.  Returns
@@ -83,9 +81,7 @@ def minimise(c: np.ndarray, A: np.ndarray, b: np.ndarray, max_iter: int = 20000)
     T[m, :n] = -A.sum(axis=0)
     T[m, -1] = -b.sum()
     basis = np.arange(n, n + m)
-    status = _run(T, basis, n, max_iter)
-    if status == ITERATION_LIMIT:
-        return status, None, None
+    _run(T, basis, n)
     if -T[m, -1] > 1e-7 * max(1.0, b.sum()):
         return INFEASIBLE, None, None
     # Drive artificials out of the basis; drop rows that are redundant.
@@ -107,7 +103,7 @@ def minimise(c: np.ndarray, A: np.ndarray, b: np.ndarray, max_iter: int = 20000)
     cb = c[basis]
     T2[-1, :n] = c - cb @ T2[:-1, :n]
     T2[-1, -1] = -(cb @ T2[:-1, -1])
-    status = _run(T2, basis, n, max_iter)
+    status = _run(T2, basis, n)
     if status != OPTIMAL:
         return status, None, None
     z = np.zeros(n)
@@ -115,7 +111,7 @@ def minimise(c: np.ndarray, A: np.ndarray, b: np.ndarray, max_iter: int = 20000)
     return OPTIMAL, z, float(c @ z)
 
 
-def minimise_from_basis(c: np.ndarray, A: np.ndarray, b: np.ndarray, basis, max_iter: int = 20000):
+def minimise_from_basis(c: np.ndarray, A: np.ndarray, b: np.ndarray, basis):
     """Minimises ``c.z`` subject to ``A z = b``, ``z >= 0`` from a known feasible basis.
 
     ``basis`` lists one column per row whose basic solution is feasible.
@@ -129,14 +125,14 @@ def minimise_from_basis(c: np.ndarray, A: np.ndarray, b: np.ndarray, basis, max_
         T[:m, :n] = np.linalg.solve(B, A)
         T[:m, -1] = np.linalg.solve(B, b)
     except np.linalg.LinAlgError:
-        return minimise(c, A, b, max_iter)
+        return minimise(c, A, b)
     if (T[:m, -1] < -1e-9).any():
-        return minimise(c, A, b, max_iter)
+        return minimise(c, A, b)
     T[:m, -1] = np.maximum(T[:m, -1], 0.0)
     cb = c[basis]
     T[m, :n] = c - cb @ T[:m, :n]
     T[m, -1] = -(cb @ T[:m, -1])
-    status = _run(T, basis, n, max_iter)
+    status = _run(T, basis, n)
     if status != OPTIMAL:
         return status, None, None
     z = np.zeros(n)
@@ -144,7 +140,7 @@ def minimise_from_basis(c: np.ndarray, A: np.ndarray, b: np.ndarray, basis, max_
     return OPTIMAL, z, float(c @ z)
 
 
-def minimise_batch(c: np.ndarray, A: np.ndarray, b: np.ndarray, basis: np.ndarray, max_iter: int = 5000):
+def minimise_batch(c: np.ndarray, A: np.ndarray, b: np.ndarray, basis: np.ndarray):
     """Runs many programmes of equal shape in lockstep, each from its own feasible basis.
 
     ``A`` is (k, m, n), ``b`` is (k, m) and ``basis`` is (k, m); ``c`` is shared.
@@ -181,9 +177,7 @@ def minimise_batch(c: np.ndarray, A: np.ndarray, b: np.ndarray, basis: np.ndarra
     ids = np.nonzero(ok)[0]
     T, basis = T[ids], basis[ids]
     stall = np.zeros(ids.size, dtype=np.int64)
-    for _ in range(max_iter):
-        if ids.size == 0:
-            break
+    while ids.size:
         r = np.arange(ids.size)
         d = T[:, m, :n]
         col = np.argmin(d, axis=1)
@@ -222,5 +216,4 @@ def minimise_batch(c: np.ndarray, A: np.ndarray, b: np.ndarray, basis: np.ndarra
         T -= factor[:, :, None] * prow[:, None, :]
         T[r, row, :] = prow
         basis[r, row] = col
-    status[ids] = ITERATION_LIMIT
     return status, z

@@ -61,7 +61,7 @@ def panel_coverage(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def approx_unit_counts(spark: SparkSession, root: str, rsd: float = 0.02) -> DataFrame:
+def approx_unit_counts(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct reporting units per month and district (HyperLogLog, relative error ``rsd``)."""
     panel = load_current_panel(spark, root, [])
     return panel.groupBy("timeperiod", F.substring("object_id", 1, 6).alias("district_id")).agg(
@@ -148,7 +148,7 @@ def describe_indicators(spark: SparkSession, root: str) -> DataFrame:
         F.max("value").alias("max"),
         F.skewness("value").alias("_g1"),
     )
-    n = F.col("n")
+    n = F.col("n").cast("double")  # products of counts would overflow a long
     adj = F.sqrt(n * (n - 1)) / (n - 2)
     skew = (
         F.when(n < 3, F.lit(None).cast("double"))

@@ -333,10 +333,11 @@ def rollup_indicators(units: DataFrame) -> DataFrame:
     if "financial_year" not in work.columns:
         work = work.withColumn("financial_year", fiscal_year(F.col("timeperiod")))
     order = F.struct(-F.coalesce(F.col("topsis_score"), F.lit(float("-inf"))), F.col("object_id"))
+    missing = sorted(set(rollup_rules()) - set(work.columns))
+    if missing:
+        raise ValueError(f"the roll-up needs these indicators: {', '.join(missing)}")
     aggs = []
     for c, rule in rollup_rules().items():
-        if c not in work.columns:
-            continue
         if rule == "first":
             aggs.append(F.min_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(c))
         else:

@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskpanel.functions.periods import month_number, short_fiscal_year
+from riskpanel.functions.periods import fiscal_year, month_number, short_fiscal_year
 from riskpanel.plans.district import district_mean_risk
 from riskpanel.operators.rank import top_k
 from riskpanel.plans.risk import unit_risk_table
 from riskpanel.session import fresh_path, restartable_table
+from riskpanel.sources.panel import load_current_panel
 from riskpanel.sources.tables import LEDGER, canonical_name, read_lookup, read_table
 
 AMOUNT = "total_administrative_approval_amount_in_lakhs"
@@ -23,16 +24,22 @@ AMOUNT = "total_administrative_approval_amount_in_lakhs"
 # Conversion rate applied to ledger totals in the scaled report.
 SCALE_RATE = 0.012
 
+# Funding schemes with a tender column in the panel.
+SCHEMES = ("sdrf", "sopd", "ridf", "ltif", "cidf")
+
 CLEAN_COLUMNS = [
     "approval_id", "financial_year", "month_number", "district_id", "scheme", "work_category", AMOUNT, "approved_at",
 ]
 
 
+def distinct_approvals(spark: SparkSession, root: str) -> DataFrame:
+    """The ledger with repeats removed: rows equal in approval_id are copies."""
+    return read_table(spark, root, LEDGER).dropDuplicates(["approval_id"])
+
+
 def normalised_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Repeats removed; year, month and district normalised; ``reason`` says why a row is invalid."""
-    raw = read_table(spark, root, LEDGER)
-    # Rows equal in approval_id are copies, so one aggregate-based pass on the id removes repeats.
-    dedup = raw.dropDuplicates(["approval_id"])
+    dedup = distinct_approvals(spark, root)
     lookup = read_lookup(spark, root).select("district_id", canonical_name(F.col("district")).alias("_name"))
     work = dedup.withColumn("_name", canonical_name(F.col("district_finalised"))).join(lookup, "_name", "left")
     work = work.withColumns(
@@ -76,9 +83,40 @@ def ledger_by_district_year(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def reconcile_funds(panel: DataFrame, approvals: DataFrame) -> DataFrame:
+    """Tenders awarded beside approvals, in rupees, per district, fiscal year and scheme.
+
+    ``panel`` has current unit-months with the tender columns; ``approvals``
+    comes from :func:`ledger_by_district_year`.  Money recorded on one side
+    only keeps its row, with the other side null and counted as 0 in the
+    difference.
+    """
+    keys = ["district_id", "financial_year", "scheme"]
+    values = F.array(*[F.struct(F.lit(s.upper()).alias("scheme"), F.col(f"{s}_tenders_awarded_value").alias("value")) for s in SCHEMES])
+    tenders = (
+        panel.select(F.substring("object_id", 1, 6).alias("district_id"), fiscal_year(F.col("timeperiod")).alias("financial_year"), F.explode(values).alias("x"))
+        .where("x.value <> 0").groupBy("district_id", "financial_year", F.col("x.scheme").alias("scheme")).agg(F.sum("x.value").alias("tenders"))
+    )
+    first_year = F.substring("financial_year", 1, 4).cast("int")
+    approved = approvals.select(
+        "district_id", F.concat_ws("-", first_year, first_year + 1).alias("financial_year"), "scheme", (F.col("amount_lakhs") * 100_000).alias("approved"),
+        F.lit(True).alias("in_ledger"),
+    )
+    both = tenders.withColumn("in_panel", F.lit(True)).join(approved, keys, "full")
+    status = F.when(F.col("in_ledger").isNull(), "tenders_only").when(F.col("in_panel").isNull(), "approvals_only").otherwise("both")
+    difference = F.coalesce("tenders", F.lit(0.0)) - F.coalesce("approved", F.lit(0.0))
+    return both.select(*keys, "tenders", "approved", difference.alias("difference"), status.alias("status"))
+
+
+def funds_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Tenders in the panel against approvals in the ledger, with money found on one side only."""
+    panel = load_current_panel(spark, root, [f"{s}_tenders_awarded_value" for s in SCHEMES])
+    return reconcile_funds(panel, ledger_by_district_year(spark, root))
+
+
 def scaled_totals(spark: SparkSession, root: str, rate: float = SCALE_RATE) -> DataFrame:
     """Approved amounts per financial year and overall, also multiplied by a conversion rate."""
-    work = normalised_ledger(spark, root)
+    work = distinct_approvals(spark, root).withColumn("financial_year", short_fiscal_year(F.col("financial_year")))
     out = work.rollup("financial_year").agg(F.sum(AMOUNT).alias("total_lakhs"), F.grouping("financial_year").alias("_g"))
     return out.select("financial_year", "total_lakhs", (F.col("total_lakhs") * F.lit(rate)).alias("scaled"))
 

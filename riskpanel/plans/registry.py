@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskpanel.functions.periods import strip_spaces
-from riskpanel.plans.district import publication, to_export_names
-from riskpanel.plans.risk import unit_risk_table
-from riskpanel.sources.tables import REGISTRY, canonical_name, read_lookup, read_table
+from riskpanel.plans.risk import composite_risk_score
+from riskpanel.sources.tables import CORRECTIONS, REGISTRY, RELEASE, read_lookup, read_table
 
 OK = "ok"
 AMBIGUOUS = "ambiguous"
@@ -57,35 +56,57 @@ def lookup_refresh(spark: SparkSession, root: str) -> DataFrame:
     return refreshed_lookup(read_table(spark, root, REGISTRY), read_lookup(spark, root))
 
 
-def migrate_release(published: DataFrame, registry: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Moves a two-level release to current ids.
+def migrate_release(published: DataFrame, corrections: DataFrame, registry: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Moves a release with unit and district rows to current ids and spellings.
 
-    District names are corrected to the lookup spelling (matching on trimmed,
-    case-folded names); unit ids of the previous release are remapped
-    through the crosswalk, leaving ambiguous or unknown ids unchanged;
-    district rows take the lookup id of their corrected name; the district
-    code of unit rows is derived from the unit id.  Both levels stay in one
-    table, told apart by ``level``.
+    Listed old spellings of districts are corrected.  Unit rows, which have a
+    headquarters name, take the current id of their old one; ids that map to
+    several units or to none stay as they are.  District rows, numbered in the
+    release, take the id of their district in the lookup.  ``district_code`` is
+    the district part of the id, filled in by name where the id has none.
+    Every row and indicator of the release is kept.
     """
-    names = lookup.select(F.col("district_id").alias("_lookup_id"), F.col("district").alias("_canonical"), canonical_name(F.col("district")).alias("_key"))
-    work = published.withColumn("_key", canonical_name(F.col("district"))).join(F.broadcast(names), "_key", "left")
-    work = work.withColumn("district", F.coalesce(F.col("_canonical"), F.col("district")))
-    walk = crosswalk(registry).filter(F.col("status") == OK).select(
-        F.col("old_object_id").alias("object_id"), F.col("object_id").alias("_new_id")
+    fixed = corrections.select(F.col("delivered").alias("_old"), "corrected")
+    names = lookup.select(F.col("district_id").alias("_district_id"), F.col("district").alias("_name"))
+    walk = crosswalk(registry).where(F.col("status") == OK).select(F.col("old_object_id").alias("_old_id"), F.col("object_id").alias("_new_id"))
+    work = published.join(fixed, F.col("district") == F.col("_old"), "left").withColumn("district", F.coalesce("corrected", "district"))
+    work = work.join(names, F.col("district") == F.col("_name"), "left")
+    is_unit = F.col("hq").isNotNull()
+    work = work.join(walk, is_unit & (F.col("object_id") == F.col("_old_id")), "left")
+    work = work.withColumn("object_id", F.coalesce(F.when(is_unit, F.col("_new_id")).otherwise(F.col("_district_id")), "object_id"))
+    code = F.when(F.col("object_id").rlike(r"^[^-]+-[^-]+"), F.substring("object_id", 1, 6)).otherwise(F.col("_district_id"))
+    return work.select(*published.columns, code.alias("district_code"))
+
+
+def release_migration(spark: SparkSession, root: str) -> DataFrame:
+    """The previous published release under current unit and district ids and spellings."""
+    return migrate_release(
+        read_table(spark, root, RELEASE), read_table(spark, root, CORRECTIONS), read_table(spark, root, REGISTRY), read_lookup(spark, root)
     )
-    work = work.join(walk, "object_id", "left")
-    new_id = (
-        F.when(F.col("level") == "district", F.coalesce(F.col("_lookup_id"), F.col("object_id")))
-        .otherwise(F.coalesce(F.col("_new_id"), F.col("object_id")))
+
+
+def compare_releases(previous: DataFrame, new: DataFrame) -> DataFrame:
+    """Units per month by what became of their risk class between two releases.
+
+    Both have ``object_id``, ``timeperiod`` and ``risk_score``.  A unit-month
+    counts once: as repeated in the previous release, found in one release
+    only, unscored in one of them, or with the same, a higher or a lower class.
+    """
+    keys = ["object_id", "timeperiod"]
+    old = previous.groupBy(*keys).agg(F.count("*").alias("n"), F.min("risk_score").alias("old"))
+    both = old.join(new.select(*keys, F.col("risk_score").alias("new"), F.lit(True).alias("found")), keys, "full")
+    outcome = (
+        F.when(F.col("n") > 1, "repeated")
+        .when(F.col("found").isNull(), "only_previous")
+        .when(F.col("n").isNull(), "only_new")
+        .when(F.col("old").isNull() | F.col("new").isNull(), "unscored")
+        .when(F.col("new") == F.col("old"), "same")
+        .when(F.col("new") > F.col("old"), "raised")
+        .otherwise("lowered")
     )
-    work = work.withColumn("object_id", new_id).withColumn("district_code", F.substring("object_id", 1, 6))
-    return work.drop("_key", "_lookup_id", "_canonical", "_new_id")
+    return both.groupBy("timeperiod", outcome.alias("outcome")).agg(F.count("*").alias("units"))
 
 
-def release_migration(spark: SparkSession, root: str) -> DataFrame:
-    """The published two-level release moved to current ids, exported with kebab-case names."""
-    units = unit_risk_table(spark, root)
-    published = publication(units, read_lookup(spark, root))
-    published = published.drop(*[c for c in published.columns if c in ("inputs", "outputs", "eligible", "ingested_at")])
-    migrated = migrate_release(published, read_table(spark, root, REGISTRY), read_lookup(spark, root))
-    return to_export_names(migrated)
+def release_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Per month, how many units changed risk class, appeared or vanished since the previous release."""
+    return compare_releases(release_migration(spark, root).where("hq is not null"), composite_risk_score(spark, root))

@@ -11,7 +11,6 @@ from riskpanel.functions.periods import fiscal_year
 from riskpanel.operators.rank import to_long, to_wide
 from riskpanel.plans.factors import HAZARD_VARS, KEYS, factor_classes
 from riskpanel.sources.panel import load_current_panel, with_district_id
-from riskpanel.sources.tables import REGISTRY, read_table
 
 
 def panel_to_long(spark: SparkSession, root: str) -> DataFrame:
@@ -43,13 +42,13 @@ def transpose_units(scores: DataFrame, units: Sequence[str], value_cols: Sequenc
     return long.groupBy("timeperiod", "factor").pivot("object_id", list(units)).agg(F.first("score"))
 
 
-def sheet_units(registry: DataFrame, limit: int = MAX_SHEET_COLUMNS) -> list[str]:
-    """The registry's unit ids in order, refusing more than ``limit`` of them.
+def sheet_units(scores: DataFrame, limit: int = MAX_SHEET_COLUMNS) -> list[str]:
+    """The scored units' ids in order, refusing more than ``limit`` of them.
 
     Only ``limit + 1`` ids ever reach the driver, so the check itself is
-    bounded whatever the registry's size.
+    bounded whatever the number of units.
     """
-    ids = [r[0] for r in registry.select("object_id").distinct().orderBy("object_id").limit(limit + 1).collect()]
+    ids = [r[0] for r in scores.select("object_id").distinct().orderBy("object_id").limit(limit + 1).collect()]
     if len(ids) > limit:
         raise ValueError(f"more than {limit} units: too wide for one sheet; export the long form instead")
     return ids
@@ -58,14 +57,14 @@ def sheet_units(registry: DataFrame, limit: int = MAX_SHEET_COLUMNS) -> list[str
 def unit_transpose(spark: SparkSession, root: str, units: Sequence[str] | None = None) -> DataFrame:
     """Factor scores with one column per unit, for spreadsheet export.
 
-    Without an explicit list, every unit of the unit registry gets a column.
+    Without an explicit list, every scored unit gets a column.
     """
     cols = sorted(set(HAZARD_VARS) | {"sum_population", "total_hhd", "total_tender_awarded_value", "sdrf_sanctions_awarded_value", "sdrf_tenders_awarded_value"})
     panel = load_current_panel(spark, root, cols)
     scores = factor_classes(panel)
     scores = scores.select(*KEYS, "flood_hazard_float", "exposure_score", "response_score")
     if units is None:
-        units = sheet_units(read_table(spark, root, REGISTRY))
+        units = sheet_units(scores)
     return transpose_units(scores, units, ["flood_hazard_float", "exposure_score", "response_score"])
 
 

@@ -2,7 +2,8 @@
 
 Every table is one Parquet dataset under a root folder, named after the
 table: ``flood_panel``, ``district_lookup``, ``unit_registry``,
-``expense_ledger`` and ``indicator_dictionary``.
+``expense_ledger``, ``indicator_dictionary``, ``published_release`` and
+``district_corrections``.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ LOOKUP = "district_lookup"
 REGISTRY = "unit_registry"
 LEDGER = "expense_ledger"
 DICTIONARY = "indicator_dictionary"
+RELEASE = "published_release"
+CORRECTIONS = "district_corrections"
 
 KEYS = ("object_id", "timeperiod")
 

@@ -54,7 +54,7 @@ def run_upsert_stream(
     log_dir: str,
     checkpoint_dir: str,
     values: Sequence[str] = STREAM_VALUES,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> None:
     """Processes every delivery file available at ``source`` into the delivery log, then stops.
 
@@ -62,7 +62,9 @@ def run_upsert_stream(
     then watched for files of that name.
     """
     schema = spark.read.parquet(source).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     folder, name = _folder_and_name(spark, source)
     if name:
         reader = reader.option("pathGlobFilter", name)
