@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskpanel.session import materialize
+
 
 def rank_desc(df: DataFrame, value: str, tie: str, out: str = "rank", by: Sequence[str] = ()) -> DataFrame:
     """Position by ``value`` descending, nulls last, ties by ``tie`` ascending, within ``by``.
@@ -26,6 +28,24 @@ def top_k(df: DataFrame, value: str, tie: str, k: int, offset: int = 0, out: str
     return ranked.filter((F.col(out) > offset) & (F.col(out) <= offset + k))
 
 
+def rank_large_groups(df: DataFrame, by: Sequence[str], value: str, tie: str, out: str = "rank") -> DataFrame:
+    """``rank_desc`` within ``by`` for groups too large to be sorted in one task.
+
+    The rows are written in ranges of (group, value, tie).  A row's position
+    is its place within its range plus the group's rows in earlier ranges,
+    which come from one count per group and range.
+    """
+    by = list(by)
+    order = [F.col(value).desc_nulls_last(), F.col(tie).asc()]
+    ranges = materialize(df.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()), "rank_ranges")
+    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = ranges.groupBy(*by, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = counts.select(*by, "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy(*by, "_range").orderBy(*order))
+    placed = ranges.withColumn("_place", place).join(before, [*by, "_range"])
+    return placed.withColumn(out, (F.col("_before") + F.col("_place")).cast("int")).select(*df.columns, out)
+
+
 def fiscal_cumsum(
     df: DataFrame,
     cols: Sequence[str],

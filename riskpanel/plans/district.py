@@ -17,6 +17,7 @@ from riskpanel.operators.classify import equal_width_bins, equal_width_bins_many
 from riskpanel.operators.rank import rank_desc, top_k
 from riskpanel.operators.scale import minmax_scale
 from riskpanel.plans import factors as fx
+from riskpanel.plans.audit import export_name
 from riskpanel.plans.risk import unit_risk_table
 from riskpanel.session import materialize
 from riskpanel.sources.panel import load_current_panel, with_district_id
@@ -366,11 +367,14 @@ PUBLISHED_CLASSES = [
 ]
 
 
+# Published under another name than the panel's.
+EXPORT_RENAMES = {"preparedness-measures-tenders-awarded-value": "restoration-measures-tenders-awarded-value"}
+
+
 def to_export_names(df: DataFrame, renames: dict[str, str] | None = None) -> DataFrame:
     """Kebab-case names for export; a collision between two names is an error."""
-    new = [c.lower().replace("_", "-").replace(" ", "-") for c in df.columns]
-    if renames:
-        new = [renames.get(n, n) for n in new]
+    renames = renames or {}
+    new = [renames.get(export_name(c), export_name(c)) for c in df.columns]
     if len(set(new)) != len(new):
         dup = sorted({n for n in new if new.count(n) > 1})
         raise ValueError(f"export names collide: {dup}")
@@ -403,4 +407,4 @@ def district_publication(spark: SparkSession, root: str) -> DataFrame:
     units = unit_risk_table(spark, root, all_columns=True)
     out = publication(units, read_lookup(spark, root))
     drop = [c for c in out.columns if c in ("inputs", "outputs", "eligible", "ingested_at")]
-    return to_export_names(out.drop(*drop), renames={"preparedness-measures-tenders-awarded-value": "restoration-measures-tenders-awarded-value"})
+    return to_export_names(out.drop(*drop), EXPORT_RENAMES)

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from riskpanel.functions.periods import fiscal_year, month_number, short_fiscal_year
 from riskpanel.plans.district import district_mean_risk
+from riskpanel.operators.frontier import efficiency
 from riskpanel.operators.rank import top_k
 from riskpanel.plans.risk import unit_risk_table
-from riskpanel.session import fresh_path, restartable_table
-from riskpanel.sources.panel import load_current_panel
+from riskpanel.session import fresh_path, materialize, restartable_table
+from riskpanel.sources.panel import load_current_panel, with_district_id, with_fiscal_year
 from riskpanel.sources.tables import LEDGER, canonical_name, read_lookup, read_table
 
 AMOUNT = "total_administrative_approval_amount_in_lakhs"
@@ -27,6 +28,12 @@ SCALE_RATE = 0.012
 # Funding schemes with a tender column in the panel.
 SCHEMES = ("sdrf", "sopd", "ridf", "ltif", "cidf")
 
+# Inputs of relief efficiency (column -> work category of the approvals) and its outputs.
+FUND_INPUTS = {
+    "immediate_lakhs": "Immediate Measures", "preparedness_lakhs": "Preparedness Measures", "others_lakhs": "Others",
+}
+RELIEF_OUTPUTS = ["relief_camps", "relief_centers", "relief_inmates"]
+
 CLEAN_COLUMNS = [
     "approval_id", "financial_year", "month_number", "district_id", "scheme", "work_category", AMOUNT, "approved_at",
 ]
@@ -83,6 +90,12 @@ def ledger_by_district_year(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def full_fiscal_year(short):
+    """``2019-20`` written as ``2019-2020``."""
+    first = F.substring(short, 1, 4).cast("int")
+    return F.concat_ws("-", first, first + 1)
+
+
 def reconcile_funds(panel: DataFrame, approvals: DataFrame) -> DataFrame:
     """Tenders awarded beside approvals, in rupees, per district, fiscal year and scheme.
 
@@ -97,9 +110,8 @@ def reconcile_funds(panel: DataFrame, approvals: DataFrame) -> DataFrame:
         panel.select(F.substring("object_id", 1, 6).alias("district_id"), fiscal_year(F.col("timeperiod")).alias("financial_year"), F.explode(values).alias("x"))
         .where("x.value <> 0").groupBy("district_id", "financial_year", F.col("x.scheme").alias("scheme")).agg(F.sum("x.value").alias("tenders"))
     )
-    first_year = F.substring("financial_year", 1, 4).cast("int")
     approved = approvals.select(
-        "district_id", F.concat_ws("-", first_year, first_year + 1).alias("financial_year"), "scheme", (F.col("amount_lakhs") * 100_000).alias("approved"),
+        "district_id", full_fiscal_year("financial_year").alias("financial_year"), "scheme", (F.col("amount_lakhs") * 100_000).alias("approved"),
         F.lit(True).alias("in_ledger"),
     )
     both = tenders.withColumn("in_panel", F.lit(True)).join(approved, keys, "full")
@@ -114,6 +126,44 @@ def funds_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return reconcile_funds(panel, ledger_by_district_year(spark, root))
 
 
+def score_relief(panel: DataFrame, approvals: DataFrame) -> DataFrame:
+    """Relief delivered per approved rupee: each district's efficiency among its peers of the fiscal year.
+
+    ``panel`` has current unit-months with the relief counts; ``approvals``
+    has valid ledger rows.  A district and year found on one side only is
+    ``unmatched``; one with a negative sum or without any funds is
+    ``excluded``.  Neither is scored or anybody's peer.
+    """
+    keys = ["district_id", "financial_year"]
+    funds = approvals.groupBy("district_id", full_fiscal_year("financial_year").alias("financial_year")).agg(
+        *[F.coalesce(F.sum(F.when(F.col("work_category") == c, F.col(AMOUNT))), F.lit(0.0)).alias(n) for n, c in FUND_INPUTS.items()]
+    )
+    relief = with_fiscal_year(with_district_id(panel)).groupBy(*keys).agg(
+        *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in RELIEF_OUTPUTS]
+    )
+    inputs, outputs = F.array(*FUND_INPUTS), F.array(*RELIEF_OUTPUTS)
+    status = (
+        F.when(F.col("_funds").isNull() | F.col("_relief").isNull(), "unmatched")
+        .when(F.exists(F.concat(inputs, outputs), lambda v: v < 0) | F.forall(inputs, lambda v: v == 0), "excluded")
+        .otherwise("ok")
+    )
+    both = funds.withColumn("_funds", F.lit(True)).join(relief.withColumn("_relief", F.lit(True)), keys, "full")
+    both = materialize(both.select(*keys, *FUND_INPUTS, *RELIEF_OUTPUTS, status.alias("status")), "relief_funds")
+    scored = efficiency(
+        both.filter(F.col("status") == "ok").select(*keys, inputs.alias("inputs"), outputs.alias("outputs"), F.lit(True).alias("eligible")),
+        "district_id", by=["financial_year"], n_inputs=len(FUND_INPUTS), n_outputs=len(RELIEF_OUTPUTS),
+    )
+    return both.join(scored.select(*keys, "efficiency"), keys, "left").select(
+        *keys, *FUND_INPUTS, *RELIEF_OUTPUTS, "efficiency", "status"
+    )
+
+
+def relief_efficiency(spark: SparkSession, root: str) -> DataFrame:
+    """How much flood relief each district delivered for its approved funds, against its peers of the year."""
+    approvals = normalised_ledger(spark, root).filter(F.col("reason").isNull())
+    return score_relief(load_current_panel(spark, root, RELIEF_OUTPUTS), approvals)
+
+
 def scaled_totals(spark: SparkSession, root: str, rate: float = SCALE_RATE) -> DataFrame:
     """Approved amounts per financial year and overall, also multiplied by a conversion rate."""
     work = distinct_approvals(spark, root).withColumn("financial_year", short_fiscal_year(F.col("financial_year")))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from riskpanel.operators.classify import equal_width_bins
 from riskpanel.operators.frontier import DEFAULT_BLOCK
+from riskpanel.operators.rank import rank_large_groups
 from riskpanel.operators.topsis import topsis
 from riskpanel.plans import factors as fx
 from riskpanel.session import materialize
@@ -104,6 +104,5 @@ def topsis_three_factor_risk(spark: SparkSession, root: str) -> DataFrame:
     response = fx.response_scores(panel).select(*KEYS, "government_response")
     classes = materialize(hazard.join(exposure, KEYS).join(response, KEYS), "unit_classes")
     work = score_risk(classes, THREE_FACTOR_CRITERIA)
-    w = Window.partitionBy("timeperiod").orderBy(F.col("topsis_score").desc_nulls_last(), F.col("object_id").asc())
-    work = work.withColumn("risk_rank", F.row_number().over(w).cast("int"))
+    work = rank_large_groups(work, ["timeperiod"], "topsis_score", "object_id", "risk_rank")
     return work.select(*KEYS, "topsis_score", "risk_score", "risk_rank")
