@@ -256,6 +256,12 @@ def with_rates(panel: DataFrame) -> DataFrame:
     return panel.withColumns({f"{num}_rate": safe_divide(num, den) for num, den in RATES.items()})
 
 
+def damage_ranges(panel: DataFrame) -> DataFrame:
+    """One row: the smallest and largest value of each damage rate over all months, which scale every damage score."""
+    bounds = [f(c) for c in DAMAGE_RATES for f in (F.min, F.max)]
+    return with_rates(panel).agg(F.array(*bounds).alias("damage_ranges"))
+
+
 def damage_scores(panel: DataFrame) -> DataFrame:
     """Adds ``landd_score``, ``damaged`` and ``damage_weight`` (rates must be present).
 
@@ -334,9 +340,16 @@ def _some_positive(col: str):
     return F.exists(F.col(col), lambda v: v > 0)
 
 
-def vulnerability_scores(panel: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
-    """Keyed table of ``efficiency``, ``landd_score`` and ``vulnerability`` (5 = least efficient)."""
-    vec = vulnerability_inputs_table(panel)
+def vulnerability_scores(panel: DataFrame, block_size: int = DEFAULT_BLOCK, months: DataFrame | None = None) -> DataFrame:
+    """Keyed table of ``efficiency``, ``landd_score`` and ``vulnerability`` (5 = least efficient).
+
+    ``months`` names the periods to score.  The damage rates are still scaled
+    over the whole panel, so these months score as in a full run.
+    """
+    damage = damage_scores(with_rates(panel))
+    if months is not None:
+        damage = damage.join(F.broadcast(months), "timeperiod", "left_semi")
+    vec = dea_vectors(damage)
     vec = vec.withColumn("eligible", F.col("complete") & _some_positive("inputs"))
     # The vectors feed the block sizes, the programmes and the excluded rows;
     # writing them once keeps the scaling aggregates from running per branch.
