@@ -3,11 +3,11 @@
 The known forms are assignments to names such as ``password``, access keys
 and long hexadecimal runs.  Every other long token is tested as a string of
 symbols of its inferred encoding: chi-squared for a uniform alphabet, runs
-above and below the middle symbol, and serial correlation of neighbours.  A
-token that looks random must also be unlikely as ordinary text, where digits,
-capitals and small letters seldom alternate; that evidence grows with the
-length, and a false-discovery rate over all tokens of the corpus sets how much
-of it is needed.
+above and below the middle symbol, and serial correlation of neighbours.  For
+a token that passes, the evidence is how much likelier its symbols are under
+that uniform alphabet than under the neighbour frequencies of the corpus's own
+words.  It grows with the length, and a false-discovery rate over all tokens of
+the corpus sets how much of it is needed.
 
 Spans are in code points, with exclusive ends.  Everything runs as Spark
 expressions.
@@ -37,13 +37,20 @@ ENCODINGS = (
     (r"^[0-9]+$", DIGITS),
     (r"^[0-9a-f]+$", DIGITS + "abcdef"),
     (r"^[0-9A-F]+$", DIGITS + "ABCDEF"),
+    (r"^[A-Z]+$", UPPER),
+    (r"^[a-z]+$", LOWER),
     (r"^[A-Z2-7]+$", UPPER + "234567"),
+    (r"^[0-9A-Z]+$", DIGITS + UPPER),
     (r"^[0-9a-z]+$", DIGITS + LOWER),
     (r"^[0-9A-Za-z]+$", DIGITS + UPPER + LOWER),
     (r"^[0-9A-Za-z+/]+$", UPPER + LOWER + DIGITS + "+/"),
 )
 URL_SAFE = UPPER + LOWER + DIGITS + "-_"
 
+#: Words and the parts of tokens consist of these; a blank stands for either end.
+WORD, SYMBOLS = "[A-Za-z0-9]+", DIGITS + UPPER + LOWER + " "
+SEPARATOR = "[^A-Za-z0-9]"
+
 SPAN = "array<struct<start:bigint,rank:int,end:bigint,kind:string,found:string>>"
 
 #: Evidence is counted in steps of a quarter nat, up to 100 nats.
@@ -77,13 +84,45 @@ def known_spans(text: Column) -> Column:
     return F.sort_array(F.concat(*[found(rank, *form) for rank, form in enumerate(KNOWN)]))
 
 
-def evidence(token: Column, uniform_level: float = 0.001, change_rate: float = 0.1) -> Column:
-    """Steps of evidence that a token is random and not text; 0 where a uniformity test rejects it.
+def neighbour_costs(docs: DataFrame, change_rate: float = 0.1, least: float = 1000.0, share: float = 0.1) -> list[float]:
+    """Nats that each symbol costs after each other one in the words of the corpus, by place in ``SYMBOLS``.
+
+    The counts are blended with a plain guess: words end, or change between
+    digit, capital and small letter, with a chance of ``change_rate`` each.
+    The guess weighs ``share`` of the counts, which bounds what one odd pair
+    can prove, and at least ``least`` pairs, which keeps a small corpus from
+    learning its own secrets.
+    """
+    words = docs.select(F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("word")).groupBy("word").count()
+    pairs = let(F.split(F.concat(F.lit(" "), "word", F.lit(" ")), ""), lambda c: F.zip_with(
+        F.slice(c, 1, F.length("word") + 1), F.slice(c, 2, F.length("word") + 1), lambda a, b: F.concat(a, b)))
+    counted = words.select("count", F.explode(pairs).alias("pair")).groupBy("pair").agg(F.sum("count").alias("n")).collect()
+    counts = {r.pair: r.n for r in counted}
+    costs = []
+    for a in SYMBOLS:
+        like = next((c for c in (DIGITS, UPPER + LOWER if a in UPPER else LOWER) if a in c), SYMBOLS[:-1])
+        other = len(SYMBOLS) - 1 - len(like)
+        total = sum(counts.get(a + b, 0) for b in SYMBOLS)
+        weight = max(least, share * total)
+        for b in SYMBOLS:
+            guess = change_rate if b == " " else (1 - 2 * change_rate) / len(like) if b in like else change_rate / other
+            costs.append(-math.log((counts.get(a + b, 0) + weight * guess) / (total + weight)))
+    return costs
+
+
+def _encoding(token: Column) -> Column:
+    """Symbols of the narrowest encoding that holds the token."""
+    chosen = F.lit(URL_SAFE)
+    for pattern, listed in reversed(ENCODINGS):
+        chosen = F.when(token.rlike(pattern), F.lit(listed)).otherwise(chosen)
+    return chosen
+
+
+def looks_random(token: Column, uniform_level: float = 0.001) -> Column:
+    """False where a uniformity test rejects the token.
 
     The three tests share ``uniform_level``; tails are bounded by
-    ``exp(-z * z / 2)``.  As text, neighbouring characters change between
-    digit, capital and small letter with a chance of ``change_rate`` at most;
-    a small letter after a capital is no change, as capitals start words.
+    ``exp(-z * z / 2)``.
     """
 
     def tests(x: Column) -> Column:
@@ -98,26 +137,37 @@ def evidence(token: Column, uniform_level: float = 0.001, change_rate: float = 0
         products = F.aggregate(pairs, F.lit(0.0), lambda a, i: a + (F.get(x.v, i) - middle) * (F.get(x.v, i - 1) - middle))
         serial = products / ((k * k - 1) / 12) / F.sqrt(n - 1)
         worst = F.greatest(F.abs(chi), F.abs(runs), F.abs(serial))
-        random = 3 * F.exp(-worst * worst / 2) >= uniform_level
-        steps = F.transform(pairs, lambda i: F.concat(F.get(x.c, i - 1), F.get(x.c, i)))
-        rate = F.size(F.filter(steps, lambda s: s.isin("0A", "0a", "A0", "a0", "aA"))) / (n - 1)
-        gain = rate * F.log(rate / change_rate) + F.when(rate < 1, (1 - rate) * F.log((1 - rate) / (1 - change_rate))).otherwise(0.0)
-        return F.when((n > 2) & random & (rate > change_rate), F.least(F.floor((n - 1) * gain * STEPS), F.lit(MOST))).otherwise(0).cast("int")
-
-    def symbols(b: Column) -> Column:
-        chosen = F.lit(URL_SAFE)
-        for pattern, listed in reversed(ENCODINGS):
-            chosen = F.when(b.rlike(pattern), F.lit(listed)).otherwise(chosen)
-        return let(chosen, lambda a: let(
-            F.struct(
-                F.transform(F.split(b, ""), lambda c: F.position(c, a) - 1).alias("v"),
-                F.split(F.regexp_replace(F.regexp_replace(F.regexp_replace(b, "[0-9]", "0"), "[A-Z]", "A"), "[a-z]", "a"), "").alias("c"),
-                F.length(a).alias("k"),
-            ), tests))
+        return F.when(n > 2, 3 * F.exp(-worst * worst / 2) >= uniform_level).otherwise(False)
 
+    symbols = lambda b: let(_encoding(b), lambda a: let(
+        F.struct(F.transform(F.split(b, ""), lambda c: F.position(c, a) - 1).alias("v"), F.length(a).alias("k")), tests))
     return let(F.rtrim(token, F.lit("=")), symbols)
 
 
+def gain(part: Column, costs: list[float]) -> Column:
+    """Nats by which a part without separators is likelier as uniform symbols of its encoding than as a word.
+
+    A random part ends at each symbol with the chance 1/32 of a separator in
+    base64.  The choice among the encodings is paid for.
+    """
+    table, size = F.split(F.lit(",".join(f"{c:.4f}" for c in costs)), ",").cast("array<double>"), len(SYMBOLS)
+    start = F.struct(F.lit(size - 1).alias("last"), F.lit(0.0).alias("spent"))
+
+    def step(done: Column, c: Column) -> Column:
+        return let(F.position(c, F.lit(SYMBOLS)) - 1, lambda v: F.struct(v.alias("last"), (done.spent + F.get(table, done.last * size + v)).alias("spent")))
+
+    word = F.aggregate(F.split(part, ""), start, step, lambda done: done.spent + F.get(table, done.last * size + size - 1))
+    uniform = F.length(part) * (F.log(F.length(_encoding(part))) - math.log(31 / 32)) + math.log(32 * (len(ENCODINGS) + 1))
+    return F.when(F.length(part) > 0, word - uniform).otherwise(0.0)
+
+
+def evidence(token: Column, costs: list[float]) -> Column:
+    """Steps of evidence that a token is random and not text; 0 where a uniformity test rejects it."""
+    total = F.aggregate(F.split(token, SEPARATOR), F.lit(0.0), lambda a, part: a + gain(part, costs))
+    steps = lambda nats: F.when((nats > 0) & looks_random(token), F.least(F.floor(nats * STEPS), F.lit(MOST))).otherwise(0).cast("int")
+    return let(total, steps)
+
+
 def _outside(span: Column, known: Column) -> Column:
     return ~F.exists(known, lambda k: (k.start < span.end) & (span.start < k.end))
 
@@ -127,13 +177,14 @@ def scan(docs: DataFrame, columns: tuple[str, ...] = ("doc_id",)) -> DataFrame:
 
     A null text has no spans.  The result is written once, without texts.
     """
+    costs = neighbour_costs(docs)
     spans = docs.select(*columns, F.coalesce("text", F.lit("")).alias("body")).select(
         *columns, known_spans(F.col("body")).alias("known"), _spans(F.col("body"), TOKEN, "random", len(KNOWN)).alias("tokens")
     )
     bare = lambda s: F.struct(s.start.alias("start"), s.rank.alias("rank"), s.end.alias("end"), s.kind.alias("kind"))
     tested = F.transform(
         F.filter("tokens", lambda t: _outside(t, F.col("known"))),
-        lambda t: F.struct(bare(t).alias("span"), evidence(t.found).alias("steps")),
+        lambda t: F.struct(bare(t).alias("span"), evidence(t.found, costs).alias("steps")),
     )
     return materialize(spans.select(*columns, F.transform("known", bare).alias("known"), tested.alias("tokens")), "secret-scan")
 
