@@ -7,7 +7,8 @@ above and below the middle symbol, and serial correlation of neighbours.  For
 a token that passes, the evidence is how much likelier its symbols are under
 that uniform alphabet than under the neighbour frequencies of the corpus's own
 words.  It grows with the length, and a false-discovery rate over all tokens of
-the corpus sets how much of it is needed.
+the corpus sets how much of it is needed.  A token may hold a name or a path
+before its secret, so the likeliest stretches between separators are reported.
 
 Spans are in code points, with exclusive ends.  Everything runs as Spark
 expressions.
@@ -29,7 +30,8 @@ KNOWN = (
     ("access", r"AKIA[A-Z0-9]+", 16, 0),
     ("hex", r"[0-9a-f]{32,}", 32, 0),
 )
-TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
+#: As long as the shortest assigned secret; how much evidence a short token needs is left to the false-discovery rate.
+TOKEN = r"[A-Za-z0-9+/_-]{8,}={0,2}"
 
 #: Encodings from the narrowest: symbols in order of their value.
 DIGITS, UPPER, LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -51,8 +53,14 @@ URL_SAFE = UPPER + LOWER + DIGITS + "-_"
 WORD, SYMBOLS = "[A-Za-z0-9]+", DIGITS + UPPER + LOWER + " "
 SEPARATOR = "[^A-Za-z0-9]"
 
+#: Nats that a stretch may lose on the parts after its best end before it is closed; an ordinary word loses more.
+DROP = 6.0
+
 SPAN = "array<struct<start:bigint,rank:int,end:bigint,kind:string,found:string>>"
 
+STRETCHES = "array<struct<start:bigint,end:bigint,nats:double>>"
+FOUND = "array<struct<span:struct<start:bigint,rank:int,end:bigint,kind:string>,steps:int>>"
+
 #: Evidence is counted in steps of a quarter nat, up to 100 nats.
 STEPS, MOST = 4, 400
 
@@ -161,11 +169,63 @@ def gain(part: Column, costs: list[float]) -> Column:
     return F.when(F.length(part) > 0, word - uniform).otherwise(0.0)
 
 
-def evidence(token: Column, costs: list[float]) -> Column:
-    """Steps of evidence that a token is random and not text; 0 where a uniformity test rejects it."""
-    total = F.aggregate(F.split(token, SEPARATOR), F.lit(0.0), lambda a, part: a + gain(part, costs))
-    steps = lambda nats: F.when((nats > 0) & looks_random(token), F.least(F.floor(nats * STEPS), F.lit(MOST))).otherwise(0).cast("int")
-    return let(total, steps)
+def stretches(token: Column, costs: list[float]) -> Column:
+    """Runs of neighbouring parts that are likelier random than text: place in the token, and nats.
+
+    One pass over the parts adds up their gains.  A run starts anew where its
+    sum is used up or far below its peak, and ends at its peak.
+    """
+    start = F.struct(
+        F.lit(0).cast("bigint").alias("at"), F.lit(0).cast("bigint").alias("start"), F.lit(0).cast("bigint").alias("end"),
+        F.lit(0.0).alias("sum"), F.lit(0.0).alias("peak"), F.array().cast(STRETCHES).alias("closed"),
+    )
+    close = lambda run: F.when(
+        run.peak > 0, F.concat(run.closed, F.array(F.struct(run.start.alias("start"), run.end.alias("end"), run.peak.alias("nats"))))
+    ).otherwise(run.closed)
+
+    def step(run: Column, part: Column) -> Column:
+        anew = (run["sum"] <= 0) | (run["sum"] < run.peak - DROP)
+        total = gain(part, costs) + F.when(anew, 0.0).otherwise(run["sum"])
+        stop = run["at"] + F.length(part)
+        return let(total, lambda t: F.struct(
+            (stop + 1).alias("at"), F.when(anew, run["at"]).otherwise(run.start).alias("start"),
+            F.when(anew | (t > run.peak), stop).otherwise(run.end).alias("end"), t.alias("sum"),
+            F.when(anew | (t > run.peak), t).otherwise(run.peak).alias("peak"), F.when(anew, close(run)).otherwise(run.closed).alias("closed"),
+        ))
+
+    return F.aggregate(F.split(token, SEPARATOR), start, step, close)
+
+
+def random_spans(text: Column, costs: list[float]) -> Column:
+    """The number of tokens ``tested``, and the stretches ``found`` in them that look random, with their steps of evidence.
+
+    Every part of a token may start a stretch, which is paid for.
+    """
+    parts = F.struct(F.split(text, TOKEN, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0)).alias("hits"))
+    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(FOUND).alias("found"))
+
+    def judged(token: Column, begin: Column) -> Column:
+        bare = F.rtrim(token, F.lit("="))
+        tries = F.log(F.size(F.split(bare, SEPARATOR)))
+        kept = F.filter(stretches(bare, costs), lambda s: (s.nats - tries >= 1 / STEPS) & looks_random(
+            F.substring(token, (s.start + 1).cast("int"), (s.end - s.start).cast("int"))))
+        end = lambda s: begin + F.when(s.end == F.length(bare), F.length(token)).otherwise(s.end)
+        return F.transform(kept, lambda s: F.struct(
+            F.struct((begin + s.start).alias("start"), F.lit(len(KNOWN)).alias("rank"), end(s).alias("end"), F.lit("random").alias("kind")).alias("span"),
+            F.least(F.floor((s.nats - tries) * STEPS), F.lit(MOST)).cast("int").alias("steps"),
+        ))
+
+    def add(parts: Column) -> Column:
+        def step(done: Column, i: Column) -> Column:
+            token, begin = F.get(parts.hits, i), done["at"] + F.length(F.get(parts.gaps, i))
+            return let(judged(token, begin), lambda new: F.struct(
+                (begin + F.length(token)).alias("at"), F.when(F.size(new) > 0, F.concat(done.found, new)).otherwise(done.found).alias("found")))
+
+        found = F.aggregate(F.sequence(F.lit(0), F.size(parts.hits) - 1), start, step, lambda done: done.found)
+        return F.struct(F.size(parts.hits).alias("tested"), found.alias("found"))
+
+    none = F.struct(F.lit(0).alias("tested"), F.array().cast(FOUND).alias("found"))
+    return F.when(text.rlike(TOKEN), let(parts, add)).otherwise(none)
 
 
 def _outside(span: Column, known: Column) -> Column:
@@ -173,20 +233,18 @@ def _outside(span: Column, known: Column) -> Column:
 
 
 def scan(docs: DataFrame, columns: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """One row per document: the named columns, ``known`` spans, and ``tokens`` outside them with their evidence.
+    """One row per document: the named columns, ``known`` spans, and ``tokens``: how many were tested, and what looks random outside the known spans.
 
     A null text has no spans.  The result is written once, without texts.
     """
     costs = neighbour_costs(docs)
     spans = docs.select(*columns, F.coalesce("text", F.lit("")).alias("body")).select(
-        *columns, known_spans(F.col("body")).alias("known"), _spans(F.col("body"), TOKEN, "random", len(KNOWN)).alias("tokens")
+        *columns, known_spans(F.col("body")).alias("known"), random_spans(F.col("body"), costs).alias("tokens")
     )
     bare = lambda s: F.struct(s.start.alias("start"), s.rank.alias("rank"), s.end.alias("end"), s.kind.alias("kind"))
-    tested = F.transform(
-        F.filter("tokens", lambda t: _outside(t, F.col("known"))),
-        lambda t: F.struct(bare(t).alias("span"), evidence(t.found, costs).alias("steps")),
-    )
-    return materialize(spans.select(*columns, F.transform("known", bare).alias("known"), tested.alias("tokens")), "secret-scan")
+    outside = F.filter("tokens.found", lambda t: _outside(t.span, F.col("known")))
+    tokens = F.struct(F.col("tokens.tested").alias("tested"), outside.alias("found"))
+    return materialize(spans.select(*columns, F.transform("known", bare).alias("known"), tokens.alias("tokens")), "secret-scan")
 
 
 def needed_evidence(scanned: DataFrame, false_discoveries: float = 0.01) -> int:
@@ -194,11 +252,12 @@ def needed_evidence(scanned: DataFrame, false_discoveries: float = 0.01) -> int:
 
     The step-up rule of Benjamini and Hochberg over the counts by evidence.
     """
-    counts = scanned.select(F.explode("tokens.steps").alias("steps")).groupBy("steps").count().collect()
-    total, above, needed = sum(r["count"] for r in counts), 0, MOST + 1
+    total = scanned.agg(F.sum("tokens.tested")).first()[0] or 0
+    counts = scanned.select(F.explode("tokens.found.steps").alias("steps")).groupBy("steps").count().collect()
+    above, needed = 0, MOST + 1
     for row in sorted(counts, key=lambda r: -r.steps):
         above += row["count"]
-        if row.steps and math.exp(-row.steps / STEPS) * total <= false_discoveries * above:
+        if math.exp(-row.steps / STEPS) * total <= false_discoveries * above:
             needed = row.steps
     return needed
 
@@ -206,7 +265,7 @@ def needed_evidence(scanned: DataFrame, false_discoveries: float = 0.01) -> int:
 def secret_spans(scanned: DataFrame, false_discoveries: float = 0.01) -> DataFrame:
     """Replaces ``tokens`` by ``spans``: the known spans and the random tokens that the whole corpus supports."""
     needed = needed_evidence(scanned, false_discoveries)
-    chosen = F.transform(F.filter("tokens", lambda t: t.steps >= needed), lambda t: t.span)
+    chosen = F.transform(F.filter("tokens.found", lambda t: t.steps >= needed), lambda t: t.span)
     return scanned.withColumn("spans", F.sort_array(F.concat("known", chosen))).drop("tokens")
 
 
