@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskpanel.llm.text import send_texts_in_small_batches
@@ -29,7 +29,7 @@ ROLES = ("system", "user", "assistant")
 FOLLOWS = ((1, 2), (2,), (3,), (2,))
 ENDS = (2, 3)
 
-#: Turn numbers in a block.
+#: Turns in a block.
 BLOCK = 2048
 
 
@@ -105,6 +105,22 @@ def repaired(roles, first: int, last: int, moves) -> list[dict]:
     return out[::-1]
 
 
+def _in_blocks(turns: DataFrame) -> DataFrame:
+    """The turns of each conversation in order, as arrays of at most ``BLOCK`` turns.
+
+    The turns are written in ranges of their whole order, with a random key
+    last so that repeated rows can be parted too.  Within a range, each
+    conversation is cut every ``BLOCK`` places; no place needs another range.
+    """
+    order = ["late", "turn", "role", "text", "key"]
+    keyed = turns.select("conv_id", F.col("turn").isNull().alias("late"), "turn", "role", "text", F.rand(11).alias("key"))
+    ranges = materialize(keyed.repartitionByRange("conv_id", *order).withColumn("range", F.spark_partition_id()), "chat-ranges")
+    place = F.row_number().over(Window.partitionBy("conv_id", "range").orderBy(*order)) - 1
+    listed = F.sort_array(F.collect_list(F.struct(*order)))
+    cut = ranges.withColumn("part", F.floor(place / BLOCK)).groupBy("conv_id", "range", "part").agg(listed.alias("turns"))
+    return cut.select("conv_id", F.struct("range", "part").alias("block"), "turns")
+
+
 def format_chats(turns: DataFrame, costs: Costs = Costs()) -> DataFrame:
     """One row per turn with its repaired role and its part of the rendered chat.
 
@@ -115,13 +131,11 @@ def format_chats(turns: DataFrame, costs: Costs = Costs()) -> DataFrame:
     Returns conv_id, place (order within the chat), turn, role, new_role,
     merged, inserted (role of an empty turn put before this one) and rendered.
     The chat is the ``rendered`` parts in order of ``place``, so no chat is
-    ever gathered in one row.  Rows that repeat a turn number share a block.
+    ever gathered in one row.
     """
     moves = _moves(costs)
     send_texts_in_small_batches(turns.sparkSession)
-    block = F.coalesce(F.floor(F.col("turn") / BLOCK), F.lit(2**40)).cast("long")
-    listed = F.sort_array(F.collect_list(F.struct(F.col("turn").isNull().alias("late"), "turn", "role", "text")))
-    blocks = materialize(turns.groupBy("conv_id", block.alias("block")).agg(listed.alias("turns")), "chat-blocks")
+    blocks = materialize(_in_blocks(turns), "chat-blocks")
 
     @F.pandas_udf("array<double>")
     def sums(roles: pd.Series) -> pd.Series:

@@ -91,6 +91,15 @@ def test_repairs_are_cheapest_and_blocks_change_nothing(spark, monkeypatch):
     assert results[0] == results[1]
 
 
+def test_turns_without_numbers_or_chat_are_parted_too(spark, monkeypatch):
+    monkeypatch.setattr(chat, "BLOCK", 50)
+    rows = [(None, i % 2, "user", "same") for i in range(600)] + [(1, None, "user", f"{i:03}") for i in range(400)]
+    found = chat.format_chats(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
+    assert len(found) == 1000 and max(r.place.i for r in found) < 50
+    one = "".join(r.rendered for r in sorted((r for r in found if r.conv_id == 1), key=lambda r: r.place))
+    assert re.findall(r"^\d+", one, re.M) == [f"{i:03}" for i in range(400)]
+
+
 def test_odd_turns(spark):
     rows = [(None, None, None, None), (None, None, None, None), (1, 0, "User ", "a"), (1, 0, "User ", "a"), (1, None, "assistant", None)]
     found = chat.format_chats(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"))
