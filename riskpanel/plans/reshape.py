@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskpanel.functions.periods import fiscal_year
-from riskpanel.operators.rank import to_long, to_wide
+from riskpanel.operators.rank import rank_large_groups, to_long, to_wide
 from riskpanel.plans.factors import HAZARD_VARS, KEYS, factor_classes
+from riskpanel.session import materialize
 from riskpanel.sources.panel import load_current_panel, with_district_id
 
 
@@ -26,7 +27,7 @@ def long_to_wide(spark: SparkSession, root: str) -> DataFrame:
     return to_wide(long, KEYS, "factor", "score", HAZARD_VARS)
 
 
-# Most columns a transposed sheet may have: the column limit of common spreadsheets.
+# Most columns a transposed sheet may have, its keys included: the column limit of common spreadsheets.
 MAX_SHEET_COLUMNS = 16384
 
 
@@ -42,30 +43,38 @@ def transpose_units(scores: DataFrame, units: Sequence[str], value_cols: Sequenc
     return long.groupBy("timeperiod", "factor").pivot("object_id", list(units)).agg(F.first("score"))
 
 
-def sheet_units(scores: DataFrame, limit: int = MAX_SHEET_COLUMNS) -> list[str]:
-    """The scored units' ids in order, refusing more than ``limit`` of them.
+def transpose_in_sheets(scores: DataFrame, value_cols: Sequence[str], width: int = MAX_SHEET_COLUMNS - 3) -> DataFrame:
+    """Every unit in a column of a numbered sheet: one row per sheet, month and factor.
 
-    Only ``limit + 1`` ids ever reach the driver, so the check itself is
-    bounded whatever the number of units.
+    Units take the columns ``unit_1`` to ``unit_<width>`` of sheet 1 in the
+    order of their ids, then those of sheet 2, and so on.  ``units`` lists the
+    ids that head the columns of the row's sheet.
     """
-    ids = [r[0] for r in scores.select("object_id").distinct().orderBy("object_id").limit(limit + 1).collect()]
-    if len(ids) > limit:
-        raise ValueError(f"more than {limit} units: too wide for one sheet; export the long form instead")
-    return ids
+    units = scores.select("object_id").distinct().withColumn("_all", F.lit(0))
+    place = F.col("_rank") - 1
+    placed = materialize(rank_large_groups(units, [], "_all", "object_id", "_rank").select(
+        "object_id", (F.floor(place / width) + 1).cast("int").alias("sheet"), (place % width + 1).alias("_column")), "sheet-places")
+    heads = placed.groupBy("sheet").agg(F.sort_array(F.collect_list(F.struct("_column", "object_id"))).alias("_heads"))
+    columns = range(1, (placed.agg(F.max("_column")).first()[0] or 0) + 1)
+    long = to_long(scores, KEYS, list(value_cols)).join(placed, "object_id")
+    wide = long.groupBy("sheet", "timeperiod", "factor").pivot("_column", list(columns)).agg(F.first("score")) if columns else long
+    named = [F.col(str(i)).alias(f"unit_{i}") for i in columns]
+    return wide.join(heads, "sheet").select("sheet", "timeperiod", "factor", *named, F.col("_heads.object_id").alias("units"))
 
 
 def unit_transpose(spark: SparkSession, root: str, units: Sequence[str] | None = None) -> DataFrame:
     """Factor scores with one column per unit, for spreadsheet export.
 
-    Without an explicit list, every scored unit gets a column.
+    Without an explicit list, every scored unit gets a column on a numbered sheet.
     """
     cols = sorted(set(HAZARD_VARS) | {"sum_population", "total_hhd", "total_tender_awarded_value", "sdrf_sanctions_awarded_value", "sdrf_tenders_awarded_value"})
     panel = load_current_panel(spark, root, cols)
     scores = factor_classes(panel)
     scores = scores.select(*KEYS, "flood_hazard_float", "exposure_score", "response_score")
+    values = ["flood_hazard_float", "exposure_score", "response_score"]
     if units is None:
-        units = sheet_units(scores)
-    return transpose_units(scores, units, ["flood_hazard_float", "exposure_score", "response_score"])
+        return transpose_in_sheets(materialize(scores, "sheet-scores"), values)
+    return transpose_units(scores, units, values)
 
 
 def condition(col: str, op: str, value) -> Column:

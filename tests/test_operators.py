@@ -23,6 +23,7 @@ from riskpanel.operators.classify import (
 from riskpanel.operators.rank import fiscal_cumsum, to_long, to_wide
 from riskpanel.operators.scale import minmax_scale, zscore
 from riskpanel.operators.topsis import topsis
+from riskpanel.plans import reshape
 
 
 def _frame(spark, rows, schema):
@@ -206,3 +207,11 @@ def test_export_names_fail_on_collision(spark):
     assert ok.columns == ["mean-rain", "max-rain"]
     with pytest.raises(ValueError, match="collide"):
         to_export_names(spark.createDataFrame([(1, 2)], "mean_rain int, `mean rain` int"))
+
+
+def test_every_unit_has_a_column_on_some_sheet(spark):
+    rows = [(f"u{u}", f"2023_0{m}", float(10 * u + m)) for u in range(5) for m in (1, 2)]
+    wide = reshape.transpose_in_sheets(spark.createDataFrame(rows, "object_id string, timeperiod string, a double"), ["a"], width=2).collect()
+    assert len(wide) == 6 and {r.sheet for r in wide} == {1, 2, 3}
+    cells = {(u, r.timeperiod, r[f"unit_{i}"]) for r in wide for i, u in enumerate(r.units, 1)}
+    assert cells == set(rows)
