@@ -3,7 +3,8 @@
 Texts are lower-cased and freed of punctuation.  For each template, windows as
 long as the template slide over the document in steps of an eighth of it.  A
 window and a template that share one of their smallest hashes are compared by
-the share of the template's five-word shingles found there.
+the share of the template's five-word shingles found there.  Related licenses
+share much of their wording, so each place goes to the template it holds most of.
 """
 
 from __future__ import annotations
@@ -36,6 +37,16 @@ TEMPLATES = (
                          "the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
     ("GPL-3.0-or-later", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
                          "the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("GPL-2.0", "you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by "
+                "the Free Software Foundation."),
+    ("AGPL-3.0-or-later", "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published "
+                          "by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("LGPL-3.0-or-later", "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published "
+                          "by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("LGPL-2.1-or-later", "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published "
+                          "by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    ("LGPL-2.0-or-later", "you can redistribute it and/or modify it under the terms of the GNU Library General Public License as published "
+                          "by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
             "following conditions are met:"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
@@ -45,6 +56,23 @@ TEMPLATES = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    # Sentences that only the full text of a license has.
+    ("Apache-2.0", "Subject to the terms and conditions of this License, each Contributor hereby grants to You a perpetual, worldwide, "
+                   "non-exclusive, no-charge, royalty-free, irrevocable copyright license to reproduce, prepare Derivative Works of, "
+                   "publicly display, publicly perform, sublicense, and distribute the Work and such Derivative Works in Source or Object form."),
+    ("GPL-2.0", "the GNU General Public License is intended to guarantee your freedom to share and change free software--to make sure the "
+                "software is free for all its users."),
+    ("GPL-3.0", "The GNU General Public License is a free, copyleft license for software and other kinds of works."),
+    ("AGPL-3.0", "The GNU Affero General Public License is a free, copyleft license for software and other kinds of works, specifically "
+                 "designed to ensure cooperation with the community in the case of network server software."),
+    ("LGPL-2.1", "This license, the Lesser General Public License, applies to some specially designated software packages--typically "
+                 "libraries--of the Free Software Foundation and other authors who decide to use it."),
+    ("LGPL-3.0", "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the GNU "
+                 "General Public License, supplemented by the additional permissions listed below."),
+    ("CC0-1.0", "Affirmer hereby overtly, fully, permanently, irrevocably and unconditionally waives, abandons, and surrenders all of "
+                "Affirmer's Copyright and Related Rights"),
 )
 
 MARKS = string.punctuation.encode()
@@ -75,6 +103,18 @@ def shingle_hashes(words: np.ndarray) -> np.ndarray:
     return out
 
 
+def best_by_place(matches) -> list[dict]:
+    """The matches in order, without those that lie mostly where a template with a higher share was found."""
+    taken: set[int] = set()
+    kept = []
+    for m in sorted(matches, key=lambda m: (-m["share"], -m["words"], m["word"], m["license"])):
+        place = range(m["word"], m["word"] + m["words"])
+        if 2 * sum(w in taken for w in place) <= len(place):
+            kept.append(m)
+            taken.update(place)
+    return sorted(kept, key=lambda m: m["word"])
+
+
 class LicenseFinder:
     def __init__(self, templates=TEMPLATES, containment: float = 0.8):
         self.containment = containment
@@ -114,7 +154,7 @@ class LicenseFinder:
             for t, starts in self._candidates(everything[offset : offset + SHINGLES_PER_SLICE + room]).items():
                 for start in starts:
                     self._confirm(t, offset + int(start), everything, ends, found)
-        return [[f[k] for k in sorted(f)] for f in found]
+        return [best_by_place(f.values()) for f in found]
 
     def _confirm(self, t: int, start: int, shingles: np.ndarray, ends: np.ndarray, found: list[dict]) -> None:
         name, template = self.templates[t]
