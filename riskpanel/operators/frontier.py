@@ -12,21 +12,27 @@ equal the multiplier forms (max ``u.y_o`` with ``v.x_o = 1`` and
 ``u.y_k <= v.x_k``, and the output and free-intercept variants), so one
 solver serves all six forms, and the peer weights ``l`` come with it.
 
-The job, for groups too large for one task:
-
-1. Eligible units are split into blocks of about ``block_size`` per group.
-2. Each block keeps only its efficient units.  A unit inefficient inside
-   its block is dominated by a mix of other units, and any programme can
-   swap it for that mix, so dropping it changes no score: the pruning is
-   exact.
-3. Every unit of the group is scored against the group's surviving
-   candidates, about ``task_size`` units per task
-   (``cogroup.applyInPandas`` on (group, task), with the candidates
-   copied once to each task)."""
+No task needs all peers of a group:
+
+1. Eligible units are dealt to blocks of about ``block_size`` per group, and
+   every unit is scored against its own block.  The programme's prices
+   ``(v, u)`` come with the score.
+2. The prices are checked against the efficient units of the other blocks,
+   tile by tile.  A peer whose outputs are worth more than its inputs at these
+   prices is violated: it could lower the score.  If no peer is violated, the
+   score holds for the whole group.
+3. The most violated peers join the block's working set and the units that
+   found them are scored anew.  This repeats until none is left.
+
+A unit inefficient within some working set is dominated by a mix of others, and
+any programme can swap it for that mix, so only efficient units are checked as
+peers, and their number falls with every pass.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -36,205 +42,101 @@ from pyspark.sql import types as T
 
 from riskpanel.operators import lp
 from riskpanel.operators.grouping import attach
+from riskpanel.session import materialize
 
 OK = "ok"
 EXCLUDED = "excluded"
 
 _PEER_MIN = 1e-9
+#: Worth above zero, at prices where the unit's own inputs or outputs are worth 1, that makes a peer violated.
+_VIOLATED = 1e-9
 
-# Units per pruning block: small blocks make the pruning programmes cheap, and
-# pruning inside a block is exact.
-DEFAULT_BLOCK = 128
-# Units scored per task against the group's candidates.  The candidates are
-# copied once per task, so this bounds the copies, not the block size.
-DEFAULT_TASK = 512
+#: Units scored together in one task, and their first working set.
+DEFAULT_BLOCK = 1024
+#: Blocks whose efficient units are checked against prices together.
+TILE_BLOCKS = 8
+#: Programmes solved in one batch.
+_BATCH = 512
 
 PEER_TYPE = T.ArrayType(
     T.StructType([T.StructField("object_id", T.StringType()), T.StructField("weight", T.DoubleType())])
 )
 
 
-def _special_case(n_peers: int, yo: np.ndarray, returns: str, orientation: str):
-    """The answer for a unit whose outputs are all zero, or None when the programme must be solved."""
-    if (yo > 0).any():
-        return None
-    vrs = returns == "vrs"
-    if orientation == "output":
-        # Any factor is feasible, so the score 1 / p is 0; under variable returns the weights still sum to one.
-        return lp.OPTIMAL, 0.0, np.zeros(n_peers), 1.0 if vrs else 0.0
-    if not vrs:
-        return lp.OPTIMAL, 0.0, np.zeros(n_peers), 0.0
-    return None
+def _start_basis(xo: np.ndarray, yo: np.ndarray, own: int, n: int, vrs: bool, orientation: str) -> list[int]:
+    """A feasible basis: the unit as its own peer with score 1, and slacks.
 
-
-def _programme(X: np.ndarray, Y: np.ndarray, xo: np.ndarray, yo: np.ndarray, returns: str, orientation: str):
-    """Equality form ``(c, A, b, basis)`` of one unit's envelopment programme.
-
-    Columns: the peers, the unit itself as the last peer, the radial factor,
-    input slacks and output surpluses.
-    """
-    vrs = returns == "vrs"
-    X = np.vstack([X, xo])
-    Y = np.vstack([Y, yo])
-    n, m = X.shape
-    s = Y.shape[1]
-    rows = m + s + (1 if vrs else 0)
-    ncols = n + 1 + m + s
-    A = np.zeros((rows, ncols))
-    b = np.zeros(rows)
-    A[:m, :n] = X.T
-    A[m:m + s, :n] = Y.T
-    A[:m, n + 1:n + 1 + m] = np.eye(m)
-    A[m:m + s, n + 1 + m:] = -np.eye(s)
-    c = np.zeros(ncols)
-    if orientation == "input":
-        A[:m, n] = -xo
-        b[m:m + s] = yo
-        c[n] = 1.0
-    else:
-        A[m:m + s, n] = -yo
-        b[:m] = xo
-        c[n] = -1.0
-    if vrs:
-        A[-1, :n] = 1.0
-        b[-1] = 1.0
-    return c, A, b, _start_basis(X, xo, yo, n, m, s, vrs, orientation)
-
-
-def _solution(z: np.ndarray, n: int, orientation: str):
-    """(efficiency, peer weights, weight of the unit itself) from an optimal ``z``."""
-    if orientation == "input":
-        eff = z[n]
-    else:
-        eff = 1.0 / z[n] if z[n] > 0 else None
-    return eff, z[:n - 1].copy(), z[n - 1]
-
-
-def score_unit(X: np.ndarray, Y: np.ndarray, xo: np.ndarray, yo: np.ndarray, returns: str, orientation: str):
-    """Efficiency of one unit against peers ``X`` (n x m) and ``Y`` (n x s).
-
-    Returns ``(status, efficiency, peer weights, weight of the unit itself)``.
+    Columns are the ``n`` peers, the input slacks, the output surpluses and the
+    radial factor.  With ``l_o = 1`` and ``t = 1`` every slack is 0.
     """
-    special = _special_case(X.shape[0], yo, returns, orientation)
-    if special is not None:
-        return special
-    c, A, b, basis = _programme(X, Y, xo, yo, returns, orientation)
-    status, z, _ = lp.minimise_from_basis(c, A, b, basis)
-    if status != lp.OPTIMAL:
-        return status, None, None, 0.0
-    eff, lam, own = _solution(z, X.shape[0] + 1, orientation)
-    return lp.OPTIMAL, eff, lam, own
-
-
-# Units whose programmes are solved together in one lockstep batch.
-_BATCH = 128
-
-
-def score_units(X: np.ndarray, Y: np.ndarray, Xu: np.ndarray, Yu: np.ndarray, returns: str, orientation: str) -> list:
-    """``score_unit`` for every row of ``Xu``/``Yu``, solving the programmes in batches."""
-    results: list = [None] * len(Xu)
-    pending = []
-    for i in range(len(Xu)):
-        special = _special_case(X.shape[0], Yu[i], returns, orientation)
-        if special is not None:
-            results[i] = special
-        else:
-            pending.append(i)
-    n = X.shape[0] + 1
-    for lo in range(0, len(pending), _BATCH):
-        chunk = pending[lo:lo + _BATCH]
-        built = [_programme(X, Y, Xu[i], Yu[i], returns, orientation) for i in chunk]
-        c = built[0][0]
-        A = np.stack([p[1] for p in built])
-        b = np.stack([p[2] for p in built])
-        basis = np.array([p[3] for p in built])
-        status, z = lp.minimise_batch(c, A, b, basis)
-        for j, i in enumerate(chunk):
-            if status[j] == lp.OPTIMAL:
-                eff, lam, own = _solution(z[j], n, orientation)
-                results[i] = (lp.OPTIMAL, eff, lam, own)
-            else:
-                results[i] = score_unit(X, Y, Xu[i], Yu[i], returns, orientation)
-    return results
-
-
-def _start_basis(X, xo, yo, n, m, s, vrs, orientation):
-    """A feasible starting basis: the unit as its own peer with score 1, plus slacks.
-
-    The unit's column is appended as the last peer, so ``l_o = 1`` and
-    ``t = 1`` (or ``p = 1``) solve the constraints with every slack at 0.
-    """
-    i1 = int(np.argmax(xo))
-    r1 = int(np.argmax(yo))
-    own = n - 1
-    basis = [own, n]
-    slack = n + 1
-    surplus = n + 1 + m
+    m, s = len(xo), len(yo)
     drop_input = orientation == "input" or not vrs
     drop_output = not (vrs and orientation == "input")
-    basis += [slack + i for i in range(m) if not (drop_input and i == i1)]
-    basis += [surplus + r for r in range(s) if not (drop_output and r == r1)]
-    return basis
+    slacks = [n + i for i in range(m) if not (drop_input and i == int(np.argmax(xo)))]
+    surpluses = [n + m + r for r in range(s) if not (drop_output and r == int(np.argmax(yo)))]
+    return [own, n + m + s, *slacks, *surpluses]
 
 
-def _matrix(series: pd.Series, width: int) -> np.ndarray:
-    if len(series) == 0:
-        return np.zeros((0, width))
-    return np.vstack([np.asarray(v, dtype=float) for v in series.to_numpy()])
+def score_units(X: np.ndarray, Y: np.ndarray, wanted: np.ndarray, returns: str, orientation: str):
+    """Scores the units at positions ``wanted`` against all rows of ``X`` (n x m) and ``Y`` (n x s).
 
+    Returns their efficiencies, the prices of inputs, outputs and, under
+    variable returns, the intercept, and one mapping of positions to peer
+    weights for each.
+    """
+    n, m, s, vrs = len(X), X.shape[1], Y.shape[1], returns == "vrs"
+    scale = np.concatenate([X.max(axis=0), Y.max(axis=0)])
+    # Column scaling changes no score and keeps the bases well conditioned.
+    scale = np.concatenate([np.where(scale > 0, scale, 1.0), np.ones(int(vrs))])
+    peers = np.concatenate([X, Y, np.ones((n, int(vrs)))], axis=1) / scale
+    shared = np.concatenate([peers, np.eye(len(scale))[:m], -np.eye(len(scale))[m:m + s]]).T
+    score, prices, mixes = np.zeros(len(wanted)), np.zeros((len(wanted), len(scale))), [{} for _ in wanted]
+    # Without outputs any factor is feasible: the score is 0, but for inputs shrunk under variable returns.
+    free = ~(Y[wanted] > 0).any(axis=1) & ((orientation == "output") | (not vrs))
+    for at in np.nonzero(free)[0] if vrs else ():
+        mixes[at][int(wanted[at])] = 1.0
+    solve = np.nonzero(~free)[0]
+    for begin in range(0, len(solve), _BATCH):
+        part = solve[begin:begin + _BATCH]
+        units = peers[wanted[part]]
+        radial, b = -units, units.copy()
+        if orientation == "input":
+            radial[:, m:], b[:, :m] = 0.0, 0.0
+        else:
+            radial[:, :m], b[:, m:m + s] = 0.0, 0.0
+            radial[:, m + s:] = 0.0
+        basis = np.array([_start_basis(u[:m], u[m:m + s], int(wanted[p]), n, vrs, orientation) for p, u in zip(part, units)])
+        basis, values, price = lp.minimise(shared, radial, 1.0 if orientation == "input" else -1.0, b, basis)
+        factor = np.where(basis == shared.shape[1], values, 0.0).sum(axis=1)
+        score[part] = factor if orientation == "input" else 1.0 / factor
+        prices[part] = price / scale
+        for p, columns, weights in zip(part, basis, values):
+            mixes[p] = {int(c): float(w) for c, w in zip(columns, weights) if c < n and w > _PEER_MIN}
+    return np.clip(score, 0.0, 1.0), prices, mixes
 
-def _scales(*mats: np.ndarray) -> np.ndarray:
-    stacked = np.vstack(mats)
-    top = stacked.max(axis=0) if stacked.size else np.ones(stacked.shape[1])
-    return np.where(top > 0, top, 1.0)
 
+def _matrix(series: pd.Series, width: int) -> np.ndarray:
+    return np.vstack([np.asarray(v, dtype=float) for v in series]) if len(series) else np.zeros((0, width))
 
-def score_table(
-    peers: pd.DataFrame,
-    units: pd.DataFrame,
-    id_col: str,
-    returns: str,
-    orientation: str,
-    with_peers: bool,
-    n_in: int,
-    n_out: int,
-) -> pd.DataFrame:
-    """Scores every row of ``units`` against the rows of ``peers``."""
-    Xp, Yp = _matrix(peers["inputs"], n_in), _matrix(peers["outputs"], n_out)
-    Xu, Yu = _matrix(units["inputs"], n_in), _matrix(units["outputs"], n_out)
-    # Column scaling changes no score and keeps the tableau well conditioned.
-    sx, sy = _scales(Xp, Xu), _scales(Yp, Yu)
-    Xp, Xu, Yp, Yu = Xp / sx, Xu / sx, Yp / sy, Yu / sy
-    peer_ids = peers[id_col].astype(str).to_numpy()
-    unit_ids = units[id_col].astype(str).to_numpy()
-    effs, statuses, mixes = [], [], []
-    solved = score_units(Xp, Yp, Xu, Yu, returns, orientation)
-    for i in range(len(units)):
-        status, eff, lam, own = solved[i]
-        if status != lp.OPTIMAL or eff is None:
-            raise ArithmeticError(f"the programme of unit {unit_ids[i]} has no optimum: {status}")
-        effs.append(float(min(max(eff, 0.0), 1.0)))
-        statuses.append(OK)
-        if with_peers:
-            mix: dict[str, float] = {}
-            for j in np.nonzero(lam > _PEER_MIN)[0]:
-                mix[peer_ids[j]] = mix.get(peer_ids[j], 0.0) + float(lam[j])
-            if own > _PEER_MIN:
-                mix[unit_ids[i]] = mix.get(unit_ids[i], 0.0) + float(own)
-            mixes.append([{"object_id": k, "weight": w} for k, w in sorted(mix.items())])
-        else:
-            mixes.append(None)
-    out = units.drop(columns=["inputs", "outputs"]).copy()
-    out["efficiency"] = effs
-    out["status"] = statuses
-    out["peers"] = mixes
-    return out
+
+def _named(mix: dict[int, float], names: np.ndarray) -> list[dict]:
+    """Peer weights by id in id order; units that share an id are taken together."""
+    weights: dict[str, float] = {}
+    for at, weight in mix.items():
+        weights[names[at]] = weights.get(names[at], 0.0) + weight
+    return [{"object_id": k, "weight": w} for k, w in sorted(weights.items())]
 
 
-def _candidates(block: pd.DataFrame, id_col: str, returns: str, orientation: str, n_in: int, n_out: int) -> pd.DataFrame:
-    scored = score_table(block, block, id_col, returns, orientation, False, n_in, n_out)
-    keep = scored["efficiency"].isna() | (scored["efficiency"].astype(float) >= 1.0 - 1e-9)
-    return block[keep.to_numpy()]
+def _violations(prices: np.ndarray, peers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of ``prices`` at which some peer is worth more than nothing, and the peer worth most for each."""
+    rows, best = [], []
+    for begin in range(0, len(prices), _BATCH):
+        worth = prices[begin:begin + _BATCH] @ peers.T
+        most = worth.argmax(axis=1)
+        hit = np.nonzero(worth[np.arange(len(most)), most] > _VIOLATED)[0]
+        rows.append(hit + begin)
+        best.append(most[hit])
+    return np.concatenate(rows), np.concatenate(best)
 
 
 def _solver_partitions(spark, keys: int) -> int:
@@ -252,7 +154,6 @@ def efficiency(
     block_size: int = DEFAULT_BLOCK,
     n_inputs: int | None = None,
     n_outputs: int | None = None,
-    task_size: int = DEFAULT_TASK,
 ) -> DataFrame:
     """Scores rows of ``df`` (``by``, ``id_col``, ``inputs``, ``outputs``, ``eligible``).
 
@@ -264,83 +165,94 @@ def efficiency(
     if returns not in ("crs", "vrs") or orientation not in ("input", "output"):
         raise ValueError("returns must be crs or vrs and orientation input or output")
     by = list(by)
-    key_fields = [df.schema[c] for c in by] + [df.schema[id_col]]
-    out_schema = T.StructType(
-        key_fields
-        + [
-            T.StructField("efficiency", T.DoubleType()),
-            T.StructField("status", T.StringType()),
-            T.StructField("peers", PEER_TYPE),
-        ]
-    )
-    vec_schema = T.StructType(
-        key_fields
-        + [
-            T.StructField("_block", T.LongType()),
-            T.StructField("inputs", T.ArrayType(T.DoubleType())),
-            T.StructField("outputs", T.ArrayType(T.DoubleType())),
-        ]
-    )
     if n_inputs is None or n_outputs is None:
         first = df.select(F.size("inputs").alias("a"), F.size("outputs").alias("b")).filter("a >= 0").first()
         n_inputs, n_outputs = (int(first["a"]), int(first["b"])) if first else (0, 0)
-    n_in, n_out = n_inputs, n_outputs
-    names = [f.name for f in out_schema.fields]
+    vector, vrs = T.ArrayType(T.DoubleType()), returns == "vrs"
+    keys = [df.schema[c] for c in by] + [T.StructField("_block", T.LongType())]
+    unit = [df.schema[id_col], T.StructField("inputs", vector), T.StructField("outputs", vector)]
+    result = [T.StructField("efficiency", T.DoubleType()), T.StructField("prices", vector), T.StructField("peers", PEER_TYPE)]
+    solved_schema, member_schema = T.StructType(keys + unit + result), T.StructType(keys + unit)
 
     elig = df.filter(F.col("eligible")).select(*by, id_col, "inputs", "outputs")
-    sizes = elig.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).withColumns(
-        {
-            "_blocks": F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(float(block_size)))).cast("long"),
-            "_tasks": F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(float(task_size)))).cast("long"),
-        }
-    )
-    key = F.col(id_col).cast("string")
-    elig = attach(elig, sizes, by, "inner").withColumns(
-        {
-            "_block": F.pmod(F.xxhash64(key), F.col("_blocks")),
-            "_task": F.pmod(F.xxhash64(key, F.lit("task")), F.col("_tasks")),
-        }
-    )
+    sizes = elig.groupBy(*by).agg(F.ceil(F.count(F.lit(1)) / F.lit(float(block_size))).cast("long").alias("_blocks"))
+    # One row: the number of blocks sets the task count and tells whether any group has peers outside a block.
+    counts = sizes.agg(F.sum("_blocks").alias("all"), F.max("_blocks").alias("most")).first()
+    tasks = _solver_partitions(df.sparkSession, int(counts["all"] or 0))
+    dealt = attach(elig, sizes, by, "inner").withColumn("_block", F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.col("_blocks")))
+
+    def solve(units: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+        """Scores the open ``units`` of a block against the whole block and the ``members`` of its working set."""
+        if units.empty:
+            return pd.DataFrame(columns=solved_schema.names, dtype=object)
+        wanted = np.nonzero(units["_open"].to_numpy())[0]
+        names = np.concatenate([units[id_col].astype(str), members[id_col].astype(str)])
+        X = np.concatenate([_matrix(units["inputs"], n_inputs), _matrix(members["inputs"], n_inputs)])
+        Y = np.concatenate([_matrix(units["outputs"], n_outputs), _matrix(members["outputs"], n_outputs)])
+        score, prices, mixes = score_units(X, Y, wanted, returns, orientation)
+        out = units.iloc[wanted].drop(columns="_open")
+        out["efficiency"], out["prices"], out["peers"] = score, list(prices), None
+        if with_peers:
+            out["peers"] = [_named(mix, names) for mix in mixes]
+        return out[solved_schema.names]
 
-    def prune(pdf: pd.DataFrame) -> pd.DataFrame:
-        kept = _candidates(pdf, id_col, returns, orientation, n_in, n_out)
-        return kept[[f.name for f in vec_schema.fields]]
+    def solve_alone(units: pd.DataFrame) -> pd.DataFrame:
+        return solve(units.assign(_open=True), units.iloc[:0])
 
-    def score_task(units: pd.DataFrame, cands: pd.DataFrame) -> pd.DataFrame:
-        if units.empty:
-            return pd.DataFrame(columns=names)
-        res = score_table(cands, units, id_col, returns, orientation, with_peers, n_in, n_out)
-        return res[names]
-
-    # The programmes are CPU-bound Python work on little data, so the groups are
-    # spread over an explicit number of partitions; adaptive execution would
-    # otherwise coalesce the small shuffle into a single task.
-    # One small aggregate over the per-group sizes (one row per group) sets the task count.
-    counts = sizes.agg(F.sum("_blocks").alias("b"), F.sum("_tasks").alias("t")).first()
-    parts = _solver_partitions(df.sparkSession, int((counts["b"] or 0) + (counts["t"] or 0)))
-    blocks = elig.select(*by, id_col, "_block", "inputs", "outputs").repartition(parts, *by, "_block")
-    cands = blocks.groupBy(*by, "_block").applyInPandas(prune, vec_schema).drop("_block")
-    # Every scoring task of a group gets its own copy of the group's candidates.
-    fan_out = sizes.select(
-        *by, F.explode(F.sequence(F.lit(0).cast("long"), F.col("_tasks") - 1)).alias("_task")
-    )
-    # Both sides share one partitioning on (group, task), so the cogroup adds no exchange.
-    copies = attach(cands, fan_out, by, "inner").repartition(parts, *by, "_task")
-    units = elig.select(*by, id_col, "_task", "inputs", "outputs").repartition(parts, *by, "_task")
-    scored = (
-        units.groupBy(*by, "_task")
-        .cogroup(copies.groupBy(*by, "_task"))
-        .applyInPandas(score_task, out_schema)
-    )
+    # The programmes are CPU-bound Python work on little data, so the blocks are spread over an explicit
+    # number of partitions; adaptive execution would otherwise coalesce the small shuffle into a single task.
+    blocks = dealt.select(*member_schema.names).repartition(tasks, *by, "_block")
+    solved = blocks.groupBy(*by, "_block").applyInPandas(solve_alone, solved_schema)
+    if (counts["most"] or 0) > 1:
+        solved = _score_across_blocks(materialize(solved, "block_scores"), solve, id_col, by, sizes, solved_schema, member_schema, vrs, tasks)
 
+    scored = solved.select(*by, id_col, "efficiency", F.lit(OK).alias("status"), "peers")
     excluded = df.filter(~F.col("eligible")).select(
-        *by,
-        id_col,
-        F.lit(None).cast("double").alias("efficiency"),
-        F.lit(EXCLUDED).alias("status"),
-        F.lit(None).cast(PEER_TYPE).alias("peers"),
+        *by, id_col, F.lit(None).cast("double").alias("efficiency"), F.lit(EXCLUDED).alias("status"), F.lit(None).cast(PEER_TYPE).alias("peers")
     )
-    result = scored.unionByName(excluded)
-    if not with_peers:
-        result = result.drop("peers")
-    return result
+    out = scored.unionByName(excluded)
+    return out if with_peers else out.drop("peers")
+
+
+def _score_across_blocks(solved, solve, id_col, by, sizes, solved_schema, member_schema, vrs, tasks) -> DataFrame:
+    """Lets violated peers of other blocks join the working sets until no score can fall any more."""
+    place = [*by, "_block"]
+    units = solved.select(*member_schema.names)
+    tiles = sizes.select(*by, F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_blocks") - 1) / TILE_BLOCKS))).alias("_other"))
+    tile = F.floor(F.col("_block") / TILE_BLOCKS)
+    found_schema = T.StructType([f for f in member_schema.fields] + [T.StructField("_unit", member_schema[id_col].dataType)])
+    peers, open_units, final, members = solved, solved, [], None
+
+    def check(asking: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
+        if asking.empty or offered.empty:
+            return pd.DataFrame(columns=found_schema.names, dtype=object)
+        columns = [np.vstack(offered["inputs"]), np.vstack(offered["outputs"])] + ([np.ones((len(offered), 1))] if vrs else [])
+        rows, best = _violations(np.vstack(asking["prices"]), np.concatenate(columns, axis=1))
+        out = offered.iloc[best][[id_col, "inputs", "outputs"]].reset_index(drop=True)
+        for name in place:
+            out[name] = asking[name].to_numpy()[rows]
+        out["_unit"] = asking[id_col].to_numpy()[rows]
+        return out[found_schema.names]
+
+    while True:
+        # Every tile of prices meets every tile of efficient units of its group, each pair in a task of its own.
+        own_columns = [F.col(c).alias(c) for c in (*by, id_col, "inputs", "outputs")]
+        efficient = peers.where(F.col("efficiency") >= 1 - 1e-9).select(*own_columns, tile.alias("_theirs"))
+        offered = attach(efficient, tiles, by, "inner").withColumnRenamed("_other", "_ours")
+        asking = attach(open_units.select(*place, id_col, "prices", tile.alias("_ours")), tiles, by, "inner").withColumnRenamed("_other", "_theirs")
+        pair = [*by, "_ours", "_theirs"]
+        found = asking.groupBy(*pair).cogroup(offered.groupBy(*pair)).applyInPandas(check, found_schema)
+        if members is not None:
+            found = found.join(members.select(*place, id_col), [*place, id_col], "left_anti")
+        found = materialize(found, "violated_peers")
+        if found.isEmpty():
+            return reduce(DataFrame.unionByName, final, open_units)
+        joined = found.dropDuplicates([*place, id_col]).select(*member_schema.names)
+        members = materialize(joined if members is None else members.unionByName(joined), "working_sets")
+        again = found.select(*place, F.col("_unit").alias(id_col)).distinct().withColumn("_open", F.lit(True))
+        final.append(open_units.join(again, [*place, id_col], "left_anti").select(*solved_schema.names))
+        marked = units.join(again, [*place, id_col], "left").withColumn("_open", F.coalesce("_open", F.lit(False)))
+        marked = marked.join(again.select(*place).distinct(), place, "left_semi").repartition(tasks, *place)
+        rescored = marked.groupBy(*place).cogroup(members.repartition(tasks, *place).groupBy(*place)).applyInPandas(solve, solved_schema)
+        open_units = materialize(rescored, "block_scores")
+        peers = reduce(DataFrame.unionByName, final, open_units)

@@ -1,219 +1,168 @@
-"""A small dense simplex for the envelopment programmes of frontier analysis.
-
-Envelopment programmes have one row per input and output (plus one for
-variable returns) and one column per peer, so the tableau is short and
-wide and each pivot is a single rank-one NumPy update.  Degenerate pivots
-are common (scaled data has many exact zeros and ties), so after a run of
-pivots that do not improve the objective the entering rule switches from
-Dantzig's to Bland's, which cannot cycle.
-
-All units of a peer group share the peer columns, so their programmes are
-solved together in lockstep batches (``minimise_batch``): each pivot is one
-NumPy update over every programme still running, and finished programmes
-leave the batch.
+"""Radial programmes of frontier analysis, solved in batches by the revised simplex method.
+
+All programmes of a batch share their columns but one, the radial factor ``t``:
+
+    minimise cost * t   subject to   shared @ z + radial * t = b,   z >= 0, t >= 0
+
+Scaled data has many exact zeros and ties, so most pivots are degenerate.  The
+leaving column is therefore chosen by the lexicographic ratio test, which never
+returns to an earlier basis.  Only the inverse of the small basis is kept; it
+is rebuilt from the basis every few pivots and before a result is accepted, so
+rounding errors do not pile up.  A programme that still makes no progress is
+solved in exact fractions with Bland's rule, which always ends.
 """
 
 from __future__ import annotations
 
-import numpy as np
+import math
+from fractions import Fraction
 
-OPTIMAL = "optimal"
-INFEASIBLE = "infeasible"
-UNBOUNDED = "unbounded"
+import numpy as np
 
-_TOL = 1e-9
-_STALL = 30
+_TOL = 1e-10
+#: Pivots after which the inverse is rebuilt from the basis.
+_REBUILD = 16
+#: Pivots without a better objective after which a programme is solved in fractions.
+_PATIENCE = 400
 
 
-def _pivot(T: np.ndarray, row: int, col: int) -> None:
-    T[row] /= T[row, col]
-    factor = T[:, col].copy()
-    factor[row] = 0.0
-    T -= np.outer(factor, T[row])
+def _basis_columns(shared: np.ndarray, radial: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """The basis matrix of each programme; column index ``shared.shape[1]`` means the radial one."""
+    n = shared.shape[1]
+    rows = shared.T[np.minimum(basis, n - 1)]
+    k, at = np.nonzero(basis == n)
+    rows[k, at] = radial[k]
+    return rows.transpose(0, 2, 1)
 
 
-def _run(T: np.ndarray, basis: np.ndarray, ncols: int) -> str:
-    """Minimises the objective in the last row of T over the first ``ncols`` columns."""
-    m = T.shape[0] - 1
-    stall = 0
-    while True:
-        d = T[m, :ncols]
-        if stall >= _STALL:
-            cand = np.nonzero(d < -_TOL)[0]
-            if cand.size == 0:
-                return OPTIMAL
-            col = int(cand[0])
-        else:
-            col = int(np.argmin(d))
-            if d[col] >= -_TOL:
-                return OPTIMAL
-        colv = T[:m, col]
-        pos = colv > _TOL
-        if not pos.any():
-            return UNBOUNDED
-        ratios = np.full(m, np.inf)
-        ratios[pos] = T[:m, -1][pos] / colv[pos]
-        best = ratios.min()
-        ties = np.nonzero(ratios <= best + _TOL * max(1.0, abs(best)))[0]
-        row = int(ties[np.argmin(basis[ties])])
-        stall = stall + 1 if best <= _TOL else 0
-        _pivot(T, row, col)
-        basis[row] = col
-
-
-def minimise(c: np.ndarray, A: np.ndarray, b: np.ndarray):
-    """Minimises ``c.z`` subject to ``A z = b``, ``z >= 0``.
-
-    Rows with a negative right-hand side are negated.  Returns
-    ``(status, z, objective)``; ``z`` is None unless the status is optimal.
-    """
-    A = np.array(A, dtype=float)
-    b = np.array(b, dtype=float)
-    m, n = A.shape
-    neg = b < 0
-    A[neg] *= -1.0
-    b[neg] *= -1.0
-    # Phase 1: artificial identity columns, minimise their sum.
-    T = np.zeros((m + 1, n + m + 1))
-    T[:m, :n] = A
-    T[:m, n:n + m] = np.eye(m)
-    T[:m, -1] = b
-    T[m, :n] = -A.sum(axis=0)
-    T[m, -1] = -b.sum()
-    basis = np.arange(n, n + m)
-    _run(T, basis, n)
-    if -T[m, -1] > 1e-7 * max(1.0, b.sum()):
-        return INFEASIBLE, None, None
-    # Drive artificials out of the basis; drop rows that are redundant.
-    keep = np.ones(m, dtype=bool)
-    for r in range(m):
-        if basis[r] >= n:
-            nz = np.nonzero(np.abs(T[r, :n]) > _TOL)[0]
-            if nz.size:
-                _pivot(T, r, int(nz[0]))
-                basis[r] = int(nz[0])
-            else:
-                keep[r] = False
-    rows = np.nonzero(keep)[0]
-    T2 = np.zeros((rows.size + 1, n + 1))
-    T2[:-1, :n] = T[rows, :n]
-    T2[:-1, -1] = T[rows, -1]
-    basis = basis[rows]
-    # Phase 2: reduced costs of the real objective.
-    cb = c[basis]
-    T2[-1, :n] = c - cb @ T2[:-1, :n]
-    T2[-1, -1] = -(cb @ T2[:-1, -1])
-    status = _run(T2, basis, n)
-    if status != OPTIMAL:
-        return status, None, None
-    z = np.zeros(n)
-    z[basis] = T2[:-1, -1]
-    return OPTIMAL, z, float(c @ z)
-
-
-def minimise_from_basis(c: np.ndarray, A: np.ndarray, b: np.ndarray, basis):
-    """Minimises ``c.z`` subject to ``A z = b``, ``z >= 0`` from a known feasible basis.
-
-    ``basis`` lists one column per row whose basic solution is feasible.
-    """
-    A = np.asarray(A, dtype=float)
-    m, n = A.shape
-    basis = np.asarray(basis, dtype=np.int64)
-    B = A[:, basis]
-    T = np.zeros((m + 1, n + 1))
-    try:
-        T[:m, :n] = np.linalg.solve(B, A)
-        T[:m, -1] = np.linalg.solve(B, b)
-    except np.linalg.LinAlgError:
-        return minimise(c, A, b)
-    if (T[:m, -1] < -1e-9).any():
-        return minimise(c, A, b)
-    T[:m, -1] = np.maximum(T[:m, -1], 0.0)
-    cb = c[basis]
-    T[m, :n] = c - cb @ T[:m, :n]
-    T[m, -1] = -(cb @ T[:m, -1])
-    status = _run(T, basis, n)
-    if status != OPTIMAL:
-        return status, None, None
-    z = np.zeros(n)
-    z[basis] = T[:m, -1]
-    return OPTIMAL, z, float(c @ z)
-
-
-def minimise_batch(c: np.ndarray, A: np.ndarray, b: np.ndarray, basis: np.ndarray):
-    """Runs many programmes of equal shape in lockstep, each from its own feasible basis.
-
-    ``A`` is (k, m, n), ``b`` is (k, m) and ``basis`` is (k, m); ``c`` is shared.
-    Every pivot is one batched NumPy update over the programmes still
-    running, so the per-pivot Python cost is paid once per batch rather
-    than once per programme.  Returns ``(status, z)`` with one status per
-    programme; a programme whose starting basis is singular or infeasible
-    gets status ``None`` and should be solved on its own with ``minimise``.
-    """
-    k, m, n = A.shape
-    basis = np.array(basis, dtype=np.int64)
-    B = np.take_along_axis(A, basis[:, None, :].repeat(m, axis=1), axis=2)
-    status = np.full(k, None, dtype=object)
-    T = np.zeros((k, m + 1, n + 1))
-    ok = np.ones(k, dtype=bool)
+def _inverses(matrices: np.ndarray) -> np.ndarray:
+    """Inverse of each matrix, NaN where it has none."""
     try:
-        T[:, :m, :n] = np.linalg.solve(B, A)
-        T[:, :m, n] = np.linalg.solve(B, b[:, :, None])[:, :, 0]
+        return np.linalg.inv(matrices)
     except np.linalg.LinAlgError:
-        ok[:] = False
-        for i in range(k):
+        out = np.full(matrices.shape, np.nan)
+        for i, matrix in enumerate(matrices):
             try:
-                T[i, :m, :n] = np.linalg.solve(B[i], A[i])
-                T[i, :m, n] = np.linalg.solve(B[i], b[i])
-                ok[i] = True
+                out[i] = np.linalg.inv(matrix)
             except np.linalg.LinAlgError:
                 pass
-    ok &= ~(T[:, :m, n] < -1e-9).any(axis=1) & np.isfinite(T).all(axis=(1, 2))
-    T[:, :m, n] = np.maximum(T[:, :m, n], 0.0)
-    cb = c[basis]
-    T[:, m, :n] = c[None, :] - np.einsum("ki,kij->kj", cb, T[:, :m, :n])
-    T[:, m, n] = -np.einsum("ki,ki->k", cb, T[:, :m, n])
-    z = np.zeros((k, n))
-    ids = np.nonzero(ok)[0]
-    T, basis = T[ids], basis[ids]
-    stall = np.zeros(ids.size, dtype=np.int64)
-    while ids.size:
-        r = np.arange(ids.size)
-        d = T[:, m, :n]
-        col = np.argmin(d, axis=1)
-        stalled = stall >= _STALL
-        if stalled.any():
-            col = np.where(stalled, np.argmax(d < -_TOL, axis=1), col)
-        finished = d[r, col] >= -_TOL
-        colv = T[r, :m, col]
-        pos = colv > _TOL
-        unbounded = ~pos.any(axis=1) & ~finished
-        stop = finished | unbounded
-        if stop.any():
-            done = np.nonzero(finished)[0]
-            if done.size:
-                status[ids[done]] = OPTIMAL
-                vals = np.zeros((done.size, n))
-                np.put_along_axis(vals, basis[done], T[done, :m, n], axis=1)
-                z[ids[done]] = vals
-            status[ids[unbounded]] = UNBOUNDED
-            keep = ~stop
-            if not keep.any():
-                ids = ids[:0]
+        return out
+
+
+def _leaving(ratios: np.ndarray, column: np.ndarray, inverse: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Row that leaves each basis: least ratio, ties by the least row of the inverse relative to the first basis."""
+    least = ratios.min(axis=1, keepdims=True)
+    tied = ratios <= least + _TOL * np.maximum(1.0, np.abs(least))
+    several = np.nonzero(tied.sum(axis=1) > 1)[0]
+    if several.size:
+        left = tied[several]
+        keys = (inverse[several] @ start[several]) / np.where(left, column[several], 1.0)[:, :, None]
+        for place in range(keys.shape[2]):
+            key = np.where(left, keys[:, :, place], np.inf)
+            left &= key <= key.min(axis=1, keepdims=True) + _TOL
+            if (left.sum(axis=1) == 1).all():
                 break
-            T, basis, ids, stall = T[keep], basis[keep], ids[keep], stall[keep]
-            col, colv, pos = col[keep], colv[keep], pos[keep]
-            r = np.arange(ids.size)
-        rhs = T[:, :m, n]
-        ratios = np.where(pos, rhs / np.where(pos, colv, 1.0), np.inf)
-        best = ratios.min(axis=1)
-        ties = ratios <= (best + _TOL * np.maximum(1.0, np.abs(best)))[:, None]
-        row = np.argmin(np.where(ties, basis, np.iinfo(np.int64).max), axis=1)
-        stall = np.where(best <= _TOL, stall + 1, 0)
-        prow = T[r, row, :] / T[r, row, col][:, None]
-        factor = T[r, :, col]
-        factor[r, row] = 0.0
-        T -= factor[:, :, None] * prow[:, None, :]
-        T[r, row, :] = prow
-        basis[r, row] = col
-    return status, z
+        tied[several] = left
+    return tied.argmax(axis=1)
+
+
+def minimise(shared: np.ndarray, radial: np.ndarray, cost: float, b: np.ndarray, basis: np.ndarray):
+    """Solves ``k`` programmes with ``r`` rows, each from a feasible basis of its own.
+
+    ``shared`` is (r, n), ``radial`` and ``b`` are (k, r), and ``basis`` (k, r)
+    lists column numbers, ``n`` for the radial factor.  Returns the optimal
+    basis, the values of its columns, and the prices of the rows, at which no
+    column has a negative reduced cost.
+    """
+    count, n = len(b), shared.shape[1]
+    out_basis, out_values, out_prices = basis.copy(), np.zeros(b.shape), np.zeros(b.shape)
+    ids, basis = np.arange(count), basis.copy()
+    start = _basis_columns(shared, radial, basis)
+    inverse = _inverses(start)
+    age, idle = np.zeros(count, int), np.zeros(count, int)
+    all_radial, all_b, first = radial, b, basis.copy()
+    exact: list[int] = []
+    while ids.size:
+        prices = cost * (inverse * (basis == n)[:, :, None]).sum(axis=1)
+        reduced = np.concatenate([-(prices @ shared), (cost - (prices * radial).sum(axis=1))[:, None]], axis=1)
+        np.put_along_axis(reduced, basis, 0.0, axis=1)
+        enter = reduced.argmin(axis=1)
+        each = np.arange(ids.size)
+        ready = reduced[each, enter] >= -_TOL
+        values = (inverse @ b[:, :, None])[:, :, 0]
+        columns = shared.T[np.minimum(enter, n - 1)]
+        columns[enter == n] = radial[enter == n]
+        column = (inverse @ columns[:, :, None])[:, :, 0]
+        usable = column > 1e-9
+        broken = ~np.isfinite(inverse).all(axis=(1, 2)) | (values < -1e-7).any(axis=1) | (idle > _PATIENCE) | (~ready & ~usable.any(axis=1))
+        accepted = ready & ~broken & (age == 0)
+        out_basis[ids[accepted]], out_values[ids[accepted]] = basis[accepted], np.maximum(values[accepted], 0.0)
+        out_prices[ids[accepted]] = prices[accepted]
+        exact += ids[broken].tolist()
+
+        pivots = ~ready & ~broken
+        if pivots.any():
+            p = np.nonzero(pivots)[0]
+            ratios = np.where(usable[p], np.maximum(values[p], 0.0) / np.where(usable[p], column[p], 1.0), np.inf)
+            row = _leaving(ratios, column[p], inverse[p], start[p])
+            line = inverse[p, row] / column[p, row][:, None]
+            factor = column[p].copy()
+            factor[np.arange(p.size), row] = 0.0
+            inverse[p] -= factor[:, :, None] * line[:, None, :]
+            inverse[p, row] = line
+            basis[p, row] = enter[p]
+            moved = ratios[np.arange(p.size), row] * -reduced[p, enter[p]] > _TOL
+            idle[p] = np.where(moved, 0, idle[p] + 1)
+            age[p] += 1
+        stale = ~broken & ((ready & (age > 0)) | (age >= _REBUILD))
+        if stale.any():
+            inverse[stale] = _inverses(_basis_columns(shared, radial[stale], basis[stale]))
+            age[stale] = 0
+        left = ~(accepted | broken)
+        if not left.all():
+            ids, basis, inverse, start = ids[left], basis[left], inverse[left], start[left]
+            radial, b, age, idle = radial[left], b[left], age[left], idle[left]
+    for i in exact:
+        out_basis[i], out_values[i], out_prices[i] = minimise_exactly(shared, all_radial[i], cost, all_b[i], first[i])
+    return out_basis, out_values, out_prices
+
+
+def _whole(values: np.ndarray) -> tuple[np.ndarray, int]:
+    """Floats as whole numbers over one common power of two."""
+    ratios = [float(v).as_integer_ratio() for v in values.ravel()]
+    common = max(d for _, d in ratios)
+    return np.array([n * (common // d) for n, d in ratios], dtype=object).reshape(values.shape), common
+
+
+def minimise_exactly(shared: np.ndarray, radial: np.ndarray, cost: float, b: np.ndarray, basis: np.ndarray):
+    """One programme of ``minimise`` in exact fractions, by Bland's rule."""
+    columns, common = _whole(np.column_stack([shared, radial]))
+    size, n = len(b), shared.shape[1]
+    basis = [int(c) for c in basis]
+    table = [[Fraction(int(columns[i, c]), common) for c in basis] + [Fraction(int(i == j)) for j in range(size)] for i in range(size)]
+    for c in range(size):
+        pivot = next(i for i in range(c, size) if table[i][c] != 0)
+        table[c], table[pivot] = table[pivot], table[c]
+        table[c] = [v / table[c][c] for v in table[c]]
+        for i in range(size):
+            if i != c and table[i][c] != 0:
+                table[i] = [v - table[i][c] * w for v, w in zip(table[i], table[c])]
+    inverse = [row[size:] for row in table]
+    right = [Fraction(float(v)) for v in b]
+    values = [sum(v * w for v, w in zip(row, right)) for row in inverse]
+    while True:
+        prices = [Fraction(cost) * v for v in inverse[basis.index(n)]] if n in basis else [Fraction(0)] * size
+        scale = math.lcm(*[v.denominator for v in prices])
+        reduced = -(np.array([int(v * scale) for v in prices], dtype=object) @ columns)
+        reduced[n] += int(cost) * scale * common
+        enter = next((c for c in range(n + 1) if reduced[c] < 0 and c not in basis), None)
+        if enter is None:
+            return np.array(basis), np.array([float(v) for v in values]), np.array([float(v) for v in prices])
+        column = [sum(v * int(w) for v, w in zip(row, columns[:, enter])) / common for row in inverse]
+        row = min((i for i in range(size) if column[i] > 0), key=lambda i: (values[i] / column[i], basis[i]))
+        line, step = [v / column[row] for v in inverse[row]], values[row] / column[row]
+        for i in range(size):
+            if i != row and column[i] != 0:
+                inverse[i] = [v - column[i] * w for v, w in zip(inverse[i], line)]
+                values[i] -= column[i] * step
+        inverse[row], values[row], basis[row] = line, step, enter

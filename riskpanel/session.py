@@ -45,9 +45,7 @@ def work_dir(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running riskpanel jobs")
-    folder = tempfile.mkdtemp(prefix="riskpanel-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="riskpanel-"))
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 

@@ -7,7 +7,6 @@ environment variable ``TEST_DATA_DIR``; it has no default.
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
@@ -26,10 +25,6 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="riskpanel-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()
 

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskpanel.operators.frontier import efficiency
+from riskpanel.operators import lp
+from riskpanel.operators.frontier import efficiency, score_units
 
 
 def _vectors(spark, rows):
@@ -55,15 +56,47 @@ def test_variable_returns_at_least_constant_returns(spark):
     assert all(0.0 <= v <= 1.0 + 1e-12 for v in vrs.values())
 
 
-def test_block_pruning_gives_the_same_scores(spark):
+@pytest.mark.parametrize("returns", ["crs", "vrs"])
+@pytest.mark.parametrize("orientation", ["input", "output"])
+def test_blocks_that_exchange_peers_give_the_scores_of_the_whole_group(spark, returns, orientation):
     df = _vectors(spark, _random_rows(3, 60, 3, 2))
-    whole = _scores(df, block_size=4096)
-    blocked = _scores(df, block_size=7, task_size=20)
+    whole = _scores(df, returns=returns, orientation=orientation)
+    blocked = _scores(df, returns=returns, orientation=orientation, block_size=5)
     assert whole.keys() == blocked.keys()
     for k in whole:
         assert blocked[k] == pytest.approx(whole[k], abs=1e-7)
 
 
+def _tied_units(seed, n=120, m=11, s=6):
+    """Rounded values with many zeros and ones: nearly every pivot is degenerate."""
+    rng = np.random.default_rng(seed)
+    X = np.where(rng.random((n, m)) < 0.4, 0.0, rng.random((n, m)).round(1))
+    X[X.sum(axis=1) == 0, 0] = 1.0
+    return X, np.where(rng.random((n, s)) < 0.5, 1.0, rng.random((n, s)).round(1))
+
+
+def test_tied_months_end_with_equal_scores_in_every_row_order():
+    for seed in range(5):
+        X, Y = _tied_units(seed)
+        first, prices, _ = score_units(X, Y, np.arange(len(X)), "crs", "input")
+        # No peer is worth more than nothing at a unit's prices, and the unit's outputs are worth its score: both prove the optimum.
+        assert (prices @ np.concatenate([X, Y], axis=1).T).max() < 1e-8
+        assert (prices[:, X.shape[1]:] * Y).sum(axis=1) == pytest.approx(first, abs=1e-8)
+        for order in range(8):
+            shuffled = np.random.default_rng(order).permutation(len(X))
+            again, _, _ = score_units(X[shuffled], Y[shuffled], np.arange(len(X)), "crs", "input")
+            assert again == pytest.approx(first[shuffled], abs=1e-9)
+
+
+@pytest.mark.parametrize("returns", ["crs", "vrs"])
+def test_programmes_without_progress_are_solved_in_fractions(monkeypatch, returns):
+    X, Y = _tied_units(9, n=30, m=4, s=2)
+    usual, _, _ = score_units(X, Y, np.arange(len(X)), returns, "input")
+    monkeypatch.setattr(lp, "_PATIENCE", -1)
+    exact, _, _ = score_units(X, Y, np.arange(len(X)), returns, "input")
+    assert exact == pytest.approx(usual, abs=1e-12)
+
+
 @pytest.mark.parametrize("returns", ["crs", "vrs"])
 def test_peer_mix_is_feasible_for_the_envelopment_programme(spark, returns):
     rows = _random_rows(4, 20, 2, 2, periods=("p1",))
