@@ -6,13 +6,14 @@ below the value``.  Reversed labels are ``k + 1 - class``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskpanel.functions.rowwise import count_below
 from riskpanel.operators.grouping import with_group_stats
+from riskpanel.operators.ranges import with_quantiles
 
 
 def sigma_bands(
@@ -31,37 +32,30 @@ def sigma_bands(
     return work.withColumn(out, cls.cast("int")).drop("_m", "_s")
 
 
-def quantile_cut_points(col: str, probs: Sequence[float], approx_accuracy: int | None = None):
-    """Exact linear-interpolated quantiles, or approximate ones with a rank error of 1 / accuracy."""
-    arr = F.array(*[F.lit(float(p)) for p in probs])
-    if approx_accuracy:
-        return F.percentile_approx(col, arr, approx_accuracy)
-    return F.percentile(col, arr)
-
-
 def quantile_bands(
     df: DataFrame,
-    col: str,
-    out: str,
+    columns: Mapping[str, str],
     probs: Sequence[float],
     by: Sequence[str] = ("timeperiod",),
     null_class: int | None = 1,
     approx_accuracy: int | None = None,
 ) -> DataFrame:
-    """Cut at the group's quantiles; repeated cut points are kept, so classes may be skipped.
+    """Cuts each column at its group's quantiles; repeated cut points are kept, so classes may be skipped.
 
-    ``approx_accuracy`` switches to ``percentile_approx``, whose cut points
-    lie within ``n / accuracy`` ranks of the exact ones and whose buffer per
-    group is bounded, for groups too large for the exact buffer.
+    ``columns`` maps each column to the name of its class.
+    ``approx_accuracy`` takes one sketch per group instead of the sorted
+    values: its cut points lie within ``n / accuracy`` ranks of the exact ones.
     """
-    work = with_group_stats(df, by, {"_q": quantile_cut_points(col, probs, approx_accuracy)})
-    cuts = [F.col("_q")[i] for i in range(len(probs))]
-    cls = F.lit(1) + count_below(F.col(col), cuts)
-    if null_class is None:
-        cls = F.when(F.col(col).isNull(), F.lit(None)).otherwise(cls)
+    if approx_accuracy:
+        cuts = F.array(*[F.lit(float(p)) for p in probs])
+        work = with_group_stats(df, by, {f"_q_{c}": F.percentile_approx(c, cuts, approx_accuracy) for c in columns})
     else:
-        cls = F.when(F.col(col).isNull(), F.lit(null_class)).otherwise(cls)
-    return work.withColumn(out, cls.cast("int")).drop("_q")
+        work = with_quantiles(df, list(columns), probs, by)
+    bands = {}
+    for col, out in columns.items():
+        band = F.lit(1) + count_below(F.col(col), [F.col(f"_q_{col}")[i] for i in range(len(probs))])
+        bands[out] = F.when(F.col(col).isNull(), F.lit(null_class)).otherwise(band).cast("int")
+    return work.withColumns(bands).drop(*[f"_q_{c}" for c in columns])
 
 
 def equal_width_bins(df: DataFrame, col: str, out: str, by: Sequence[str] = ("timeperiod",), k: int = 5) -> DataFrame:
@@ -93,21 +87,23 @@ def equal_width_bins_many(
     return work.withColumns(classes).drop(*aggs.keys())
 
 
-def equal_frequency_bins(
-    df: DataFrame, col: str, out: str, by: Sequence[str] = ("timeperiod",), k: int = 5
-) -> DataFrame:
+def equal_frequency_bins(df: DataFrame, columns: Mapping[str, str], by: Sequence[str] = ("timeperiod",), k: int = 5) -> DataFrame:
     """Quantile classes with repeated edges dropped, as an equal-frequency cut does.
 
-    Edges are the distinct quantiles at ``0, 1/k, ..., 1``; the cut points are
-    the interior edges (the minimum belongs to the first class, the maximum
-    to the last).  Null values and constant groups give null.
+    ``columns`` maps each column to the name of its class.  Edges are the
+    distinct quantiles at ``0, 1/k, ..., 1``; the cut points are the interior
+    edges (the minimum belongs to the first class, the maximum to the last).
+    Null values and constant groups give null.
     """
-    probs = [i / k for i in range(k + 1)]
-    work = with_group_stats(df, by, {"_q": F.array_distinct(quantile_cut_points(col, probs))})
-    cuts = F.slice(F.col("_q"), 2, F.greatest(F.size("_q") - 2, F.lit(0)))
-    below = F.size(F.filter(cuts, lambda e: e < F.col(col)))
-    cls = F.when(F.col(col).isNull() | (F.size("_q") < 2), F.lit(None)).otherwise(F.lit(1) + below)
-    return work.withColumn(out, cls.cast("int")).drop("_q")
+    work = with_quantiles(df, list(columns), [i / k for i in range(k + 1)], by)
+    bins = {}
+    for col, out in columns.items():
+        edges = F.array_distinct(f"_q_{col}")
+        inner = F.slice(edges, 2, F.greatest(F.size(edges) - 2, F.lit(0)))
+        value = F.col(col)
+        below = F.size(F.filter(inner, lambda e: e < value))
+        bins[out] = F.when(F.col(col).isNotNull() & (F.size(edges) >= 2), F.lit(1) + below).cast("int")
+    return work.withColumns(bins).drop(*[f"_q_{c}" for c in columns])
 
 
 def assign_breaks(df: DataFrame, col: str, out: str, breaks: Sequence[float]) -> DataFrame:

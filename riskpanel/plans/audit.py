@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from riskpanel.functions.periods import fiscal_year, is_monsoon, is_valid_period, period_month, period_year
-from riskpanel.operators.classify import quantile_cut_points
+from riskpanel.operators.ranges import exact_quantiles
 from riskpanel.plans.factors import KEYS, hazard_scores, HAZARD_VARS
+from riskpanel.session import materialize
 from riskpanel.sources.panel import (
     double_columns,
     load_current_panel,
@@ -163,9 +164,8 @@ def indicator_histogram(spark: SparkSession, root: str) -> DataFrame:
     panel = load_current_panel(spark, root, HISTOGRAM_INDICATORS)
     k = HISTOGRAM_BINS
     long = panel.unpivot(KEYS, HISTOGRAM_INDICATORS, "indicator", "value").filter(F.col("value").isNotNull())
-    stats = long.groupBy("indicator").agg(
-        F.min("value").alias("_mn"), F.max("value").alias("_mx"), F.percentile("value", 0.5).alias("median")
-    )
+    quantiles = exact_quantiles(long, ["value"], [0.0, 0.5, 1.0], ["indicator"])
+    stats = quantiles.select("indicator", *[F.col("_q_value")[i].alias(n) for i, n in enumerate(("_mn", "median", "_mx"))])
     width = (F.col("_mx") - F.col("_mn")) / F.lit(float(k))
 
     def lower(b):
@@ -243,15 +243,16 @@ def validate_classes(spark: SparkSession, root: str) -> DataFrame:
 def class_box_stats(spark: SparkSession, root: str) -> DataFrame:
     """Box-plot numbers of the hazard score per hazard class: quartiles, whiskers, outliers."""
     scored = _hazard(spark, root).filter(F.col("flood_hazard_float").isNotNull())
-    q = scored.groupBy("flood_hazard").agg(
-        F.count(F.lit(1)).alias("n"), quantile_cut_points("flood_hazard_float", [0.25, 0.5, 0.75]).alias("_q")
-    )
-    q = q.select("flood_hazard", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
-    work = scored.join(q, "flood_hazard")
+    scored = materialize(scored.select("flood_hazard", "flood_hazard_float"), "scored_hazard")
+    quartiles = exact_quantiles(scored, ["flood_hazard_float"], [0.25, 0.5, 0.75], ["flood_hazard"])
+    q = quartiles.select("flood_hazard", *[F.col("_q_flood_hazard_float")[i].alias(n) for i, n in enumerate(("q1", "median", "q3"))])
+    # One row per class.
+    work = scored.join(F.broadcast(q), "flood_hazard")
     iqr = F.col("q3") - F.col("q1")
     lo, hi = F.col("q1") - 1.5 * iqr, F.col("q3") + 1.5 * iqr
     v = F.col("flood_hazard_float")
     box = work.groupBy("flood_hazard").agg(
+        F.count(F.lit(1)).alias("n"),
         F.min(F.when(v >= lo, v)).alias("whisker_low"),
         F.max(F.when(v <= hi, v)).alias("whisker_high"),
         F.count_if((v < lo) | (v > hi)).alias("outliers"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from riskpanel.functions.rowwise import round_half_even, row_mean, row_sum, safe_divide, strict_sum
 from riskpanel.operators.breaks import natural_breaks
-from riskpanel.operators.classify import assign_breaks, quantile_bands, sigma_bands
+from riskpanel.operators.classify import assign_breaks, equal_frequency_bins, quantile_bands, sigma_bands
 from riskpanel.operators.frontier import DEFAULT_BLOCK, efficiency
 from riskpanel.operators.rank import fiscal_cumsum
 from riskpanel.operators.scale import minmax_scale, zscore
@@ -113,7 +113,7 @@ def hazard_scores(panel: DataFrame, approx_accuracy: int | None = None, log: boo
     """Adds ``flood_hazard_float`` (mean of the month's z-scores) and ``flood_hazard`` (1-5)."""
     work = zscore(panel, HAZARD_VARS, log=log, standardise=standardise, suffix="_hz")
     work = work.withColumn("flood_hazard_float", row_mean([f"{c}_hz" for c in HAZARD_VARS]))
-    work = quantile_bands(work, "flood_hazard_float", "flood_hazard", HAZARD_PROBS, null_class=1, approx_accuracy=approx_accuracy)
+    work = quantile_bands(work, {"flood_hazard_float": "flood_hazard"}, HAZARD_PROBS, approx_accuracy=approx_accuracy)
     return work.drop(*[f"{c}_hz" for c in HAZARD_VARS])
 
 
@@ -135,15 +135,11 @@ def approx_hazard_bands(spark: SparkSession, root: str, accuracy: int = 1000) ->
 
 
 def hazard_quintiles_scores(panel: DataFrame) -> DataFrame:
-    from riskpanel.operators.classify import equal_frequency_bins
-
-    work = panel
-    for c in HAZARD_VARS:
-        work = work.withColumn(f"_l_{c}", F.when(F.col(c) > -1, F.log1p(c)))
-        work = equal_frequency_bins(work, f"_l_{c}", f"_q_{c}")
-    work = work.withColumn("hazard_quintile_mean", row_mean([f"_q_{c}" for c in HAZARD_VARS]))
+    work = panel.withColumns({f"_l_{c}": F.when(F.col(c) > -1, F.log1p(c)) for c in HAZARD_VARS})
+    work = equal_frequency_bins(work, {f"_l_{c}": f"_v_{c}" for c in HAZARD_VARS})
+    work = work.withColumn("hazard_quintile_mean", row_mean([f"_v_{c}" for c in HAZARD_VARS]))
     work = work.withColumn("flood_hazard", F.rint("hazard_quintile_mean").cast("int"))
-    return work.drop(*[f"_l_{c}" for c in HAZARD_VARS], *[f"_q_{c}" for c in HAZARD_VARS])
+    return work.drop(*[f"_l_{c}" for c in HAZARD_VARS], *[f"_v_{c}" for c in HAZARD_VARS])
 
 
 def hazard_quintiles(spark: SparkSession, root: str) -> DataFrame:
@@ -159,11 +155,10 @@ LEVEL_PROBS = [0.50, 0.75, 0.90, 0.98]
 def hazard_two_stage(spark: SparkSession, root: str) -> DataFrame:
     """Archived hazard variant: level each logged variable at monthly quantiles, then class the mean level."""
     work = load_current_panel(spark, root, HAZARD_VARS)
-    for c in HAZARD_VARS:
-        work = work.withColumn(f"_l_{c}", F.when(F.col(c) > -1, F.log1p(c)))
-        work = quantile_bands(work, f"_l_{c}", f"_v_{c}", LEVEL_PROBS, null_class=None)
+    work = work.withColumns({f"_l_{c}": F.when(F.col(c) > -1, F.log1p(c)) for c in HAZARD_VARS})
+    work = quantile_bands(work, {f"_l_{c}": f"_v_{c}" for c in HAZARD_VARS}, LEVEL_PROBS, null_class=None)
     work = work.withColumn("hazard_level_mean", row_mean([f"_v_{c}" for c in HAZARD_VARS]))
-    work = quantile_bands(work, "hazard_level_mean", "flood_hazard", HAZARD_PROBS, null_class=1)
+    work = quantile_bands(work, {"hazard_level_mean": "flood_hazard"}, HAZARD_PROBS)
     return work.select(*KEYS, "hazard_level_mean", "flood_hazard")
 
 

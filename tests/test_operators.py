@@ -82,7 +82,7 @@ def test_quantile_bands_match_pandas(spark, seed):
     values = np.round(rng.normal(size=40), 2)
     probs = [0.35, 0.60, 0.80, 0.95]
     df = _frame(spark, [("p", float(v), i) for i, v in enumerate(values)], "timeperiod string, x double, i int")
-    got = quantile_bands(df, "x", "c", probs).orderBy("i").select("c").toPandas()["c"].to_numpy()
+    got = quantile_bands(df, {"x": "c"}, probs).orderBy("i").select("c").toPandas()["c"].to_numpy()
     cuts = np.quantile(values, probs)
     want = 1 + (cuts[None, :] < values[:, None]).sum(axis=1)
     assert (got == want).all()
@@ -113,7 +113,7 @@ def test_equal_frequency_bins_drop_repeated_edges(spark):
     # the interior edges q(.6) and q(.8) are the cut points and the zeros form the first class.
     values = [0.0] * 6 + [math.log(2), math.log(3), math.log(4), math.log(5)]
     df = _frame(spark, [("p", v, i) for i, v in enumerate(values)] + [("q", 1.0, 99), ("q", 1.0, 100)], "timeperiod string, x double, i int")
-    out = equal_frequency_bins(df, "x", "c").orderBy("i").collect()
+    out = equal_frequency_bins(df, {"x": "c"}).orderBy("i").collect()
     assert [r.c for r in out if r.timeperiod == "p"] == [1] * 6 + [2, 2, 3, 3]
     assert [r.c for r in out if r.timeperiod == "q"] == [None, None]
 
@@ -121,7 +121,7 @@ def test_equal_frequency_bins_drop_repeated_edges(spark):
 def test_equal_frequency_bins_match_pandas_qcut(spark):
     values = [1.0, 1.0, 1.0, 2.0, 3.0, 4.0, 5.0, 5.0, 9.0, 12.0]
     df = _frame(spark, [("p", v, i) for i, v in enumerate(values)], "timeperiod string, x double, i int")
-    got = equal_frequency_bins(df, "x", "c").orderBy("i").select("c").toPandas()["c"].tolist()
+    got = equal_frequency_bins(df, {"x": "c"}).orderBy("i").select("c").toPandas()["c"].tolist()
     want = (pd.qcut(pd.Series(values), 5, labels=False, duplicates="drop") + 1).tolist()
     assert got == want
 

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from riskpanel.functions.periods import is_valid_period
-from riskpanel.operators.correlate import distance_correlation_values, t_test_p_value
+from riskpanel.operators.correlate import t_test_p_value
 from riskpanel.plans.ledger import reconcile_funds
 from riskpanel.plans.registry import compare_releases, migrate_release
 
@@ -58,11 +57,6 @@ def test_a_period_ends_where_it_ends(spark):
     assert [r[0] for r in rows.select(is_valid_period(F.col("p"))).collect()] == [True, False, False, False]
 
 
-def test_distance_correlation_of_constant_and_large_values():
-    assert distance_correlation_values(np.full(30, 1234.56), np.arange(30.0)) == 0.0
-    x, y = np.random.default_rng(1).normal(size=(2, 60))
-    assert distance_correlation_values(1e9 + 1000 * x, y) == pytest.approx(distance_correlation_values(x, y), rel=1e-5)
-
 
 def test_p_value_of_a_small_sample():
     assert t_test_p_value(0.8, 5) == pytest.approx(0.104088, abs=1e-6)

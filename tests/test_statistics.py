@@ -7,8 +7,9 @@ import math
 import numpy as np
 import pytest
 
-from riskpanel.operators.breaks import natural_breaks
-from riskpanel.operators.correlate import distance_correlation_values, pair_table, t_test_p_value
+from riskpanel.operators.breaks import break_cells, natural_breaks
+from riskpanel.operators.correlate import distance_correlations, pair_table, t_test_p_value
+from riskpanel.operators.ranges import exact_quantiles
 
 
 def _dcor_brute(x, y):
@@ -20,13 +21,49 @@ def _dcor_brute(x, y):
     return 0.0 if vxx * vyy <= 0 else math.sqrt(vxy / math.sqrt(vxx * vyy))
 
 
-@pytest.mark.parametrize("seed", range(4))
-def test_distance_correlation_matches_brute_force(seed):
-    rng = np.random.default_rng(seed)
-    x = np.round(rng.normal(size=30), 1)
-    y = np.round(x ** 2 + rng.normal(scale=0.3, size=30), 1)
-    assert distance_correlation_values(x, y) == pytest.approx(_dcor_brute(x, y), abs=1e-9)
-    assert distance_correlation_values(x, np.full(30, 2.0)) == 0.0
+def test_distance_correlation_matches_brute_force(spark):
+    samples = {}
+    for seed, n in enumerate((1, 2, 5, 30, 64, 201)):
+        rng = np.random.default_rng(seed)
+        x = np.round(rng.normal(size=n), 1)
+        samples[f"g{n}"] = (x, np.round(x ** 2 + rng.normal(scale=0.3, size=n), 1))
+    far = np.random.default_rng(9).normal(size=50)
+    samples |= {"far": (1e9 + 1000 * far, far**2), "flat": (np.full(30, 1234.56), np.arange(30.0)), "squares": (np.arange(-2.0, 3), np.arange(-2.0, 3) ** 2)}
+    rows = [(g, float(a), float(b)) for g, (x, y) in samples.items() for a, b in zip(x, y)] + [("none", None, 1.0), ("g30", 1.0, None)]
+    df = spark.createDataFrame(rows, "g string, a double, b double").repartition(5)
+    got = {r.g: (r.dcor, r.n) for r in distance_correlations(df, [("a", "b")], "g").collect()}
+    assert got.pop("none") == (None, 0)
+    assert got["squares"][0] == pytest.approx(0.515923, abs=1e-6)
+    for g, (x, y) in samples.items():
+        assert got[g] == (pytest.approx(_dcor_brute(x, y), abs=1e-6), len(x)), g
+
+
+def test_quantiles_of_a_large_group_match_numpy(spark):
+    rng = np.random.default_rng(1)
+    probs = [0.0, 0.1, 0.35, 0.5, 0.955, 1.0]
+    groups = {"large": np.round(rng.gamma(2.0, size=3000), 2), "zeros": np.r_[np.zeros(400), rng.random(30)], "one": np.array([7.5])}
+    rows = [(g, float(v), -float(v)) for g, values in groups.items() for v in values] + [("large", None, 5e6), ("empty", None, None)]
+    df = spark.createDataFrame(rows, "g string, v double, w double").repartition(7)
+    got = {r.g: r for r in exact_quantiles(df, ["v", "w"], probs, ["g"]).collect()}
+    for g, values in groups.items():
+        assert got[g]._q_v == pytest.approx(np.quantile(values, probs).tolist(), abs=1e-12)
+    assert got["large"]._q_w == pytest.approx(np.quantile(np.r_[-groups["large"], 5e6], probs).tolist(), abs=1e-9)
+    assert "empty" not in got
+
+
+@pytest.mark.parametrize("fallback", [True, False])
+def test_natural_breaks_found_in_cells_equal_those_over_all_values(spark, fallback):
+    rng = np.random.default_rng(3)
+    groups = {"skewed": rng.gamma(0.7, 5.0, 3000), "lumps": np.r_[rng.normal(0, 1, 900), rng.normal(9, 2, 700), rng.normal(40, 1, 50)],
+              "outlier": np.r_[-1e4, rng.random(500)], "few": np.array([1.0, 2.0, 2.0, 8.0])}
+    rows = [(g, float(v)) for g, values in groups.items() for v in values]
+    df = spark.createDataFrame(rows, "timeperiod string, x double").repartition(6)
+    in_cells = natural_breaks(df, "x", "c", k_out="k", fallback=fallback, first_cells=24)
+    at_once = natural_breaks(df, "x", "c", k_out="k", fallback=fallback, first_cells=4096)
+    key = lambda r: (r.timeperiod, r.x, r.c or 0, r.k or 0)
+    assert sorted(map(key, in_cells.collect())) == sorted(map(key, at_once.collect()))
+    # Fewer cells than values reach a task.
+    assert break_cells(df, "x", ["timeperiod"], 5, 24).where("timeperiod = 'skewed'").count() < 2000
 
 
 def test_p_value_known_values():
