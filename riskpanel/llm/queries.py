@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskpanel.llm import chat, langid, licenses, mixing, pieces, quality_rules, secret_scan, sharding, simhash, vectors
+from riskpanel.llm import chat, langid, licenses, mixing, pieces, quality_rules, repeats, secret_scan, sharding, simhash, vectors
 from riskpanel.sources.tables import read_table
 
 
@@ -57,3 +57,8 @@ def scan_licenses(spark: SparkSession, root: str) -> DataFrame:
 def format_chats(spark: SparkSession, root: str) -> DataFrame:
     """Every conversation with legal roles, rendered turn by turn."""
     return chat.format_chats(read_table(spark, root, "conversations"))
+
+
+def remove_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages of 13 words or more that an earlier one has too, as a digest."""
+    return repeats.repeat_digests(read_table(spark, root, "documents"))
