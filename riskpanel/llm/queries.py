@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskpanel.llm import chat, langid, licenses, mixing, pieces, quality_rules, repeats, secret_scan, sharding, simhash, vectors
+from riskpanel.llm import chat, langid, lexical, licenses, mixing, pieces, quality_rules, repeats, secret_scan, sharding, simhash, vectors, whitening
 from riskpanel.sources.tables import read_table
 
 
@@ -62,3 +62,13 @@ def format_chats(spark: SparkSession, root: str) -> DataFrame:
 def remove_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the passages of 13 words or more that an earlier one has too, as a digest."""
     return repeats.repeat_digests(read_table(spark, root, "documents"))
+
+
+def whiten_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on its 16 leading principal components, each scaled to variance one."""
+    return whitening.whiten(read_table(spark, root, "embeddings"))
+
+
+def rank_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return lexical.rank_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
