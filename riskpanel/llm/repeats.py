@@ -78,13 +78,26 @@ def covered(n: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.cumsum(steps[:n]) > 0
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` with a key per row and the position of the doc_id among all, null first; written once."""
-    ids = docs.select("doc_id").distinct()
-    order = [F.col("doc_id").asc_nulls_first()]
-    ranked = sums_before(in_ranges(ids.withColumn("_all", F.lit(0)), ["_all"], order, "ids"), ["_all"], order, {"_doc": F.lit(1)}).drop("_all")
-    placed = docs.select("doc_id", "text").join(ranked.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")))
-    return materialize(placed.select("doc_id", "text", "_doc", F.monotonically_increasing_id().alias("_row")), "numbered-documents")
+def numbered(docs: DataFrame) -> tuple[DataFrame, int]:
+    """``doc_id`` and ``text`` with a number ``_row`` for each row, in doc_id order, and ``_low``, the first row of its doc_id.
+
+    The second result is the number of bits that hold any place in a text.
+    Unique doc_ids serve as numbers themselves, so the texts need not be
+    written again; null or repeated ones are numbered in sorted ranges.
+    """
+    docs, ids = docs.select("doc_id", "text"), F.col("doc_id").cast("long")
+    size = docs.agg(F.count("*").alias("rows"), F.count_distinct("doc_id").alias("ids"), F.min(ids).alias("least"), F.max(ids).alias("most"),
+                    F.max(F.octet_length("text")).alias("longest")).first()
+    # A text of n bytes has fewer than n + 1 words.
+    bits = max(1, (size.longest or 0).bit_length())
+    if size.rows == size.ids and (size.rows == 0 or (size.most - size.least).bit_length() + bits < 63):
+        number = ids - F.lit(size.least or 0)
+        return docs.select("doc_id", "text", number.alias("_row"), number.alias("_low")), bits
+    order = [F.col("doc_id").asc_nulls_first(), F.col("_tie")]
+    ranged = in_ranges(docs.select("*", F.lit(0).alias("_all"), F.monotonically_increasing_id().alias("_tie")), ["_all"], order, "ranged-documents")
+    rows = materialize(sums_before(ranged, ["_all"], order, {"_row": F.lit(1)}).select("doc_id", "text", "_row"), "numbered-documents")
+    lows = rows.groupBy(F.col("doc_id").alias("_id")).agg(F.min("_row").alias("_low"))
+    return rows.join(lows, F.col("doc_id").eqNullSafe(F.col("_id"))).select("doc_id", "text", "_row", "_low"), bits
 
 
 def find_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
@@ -99,9 +112,8 @@ def find_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     if not 2 <= window <= 256:
         raise ValueError("a window has 2 to 256 words")
     send_texts_in_small_batches(docs.sparkSession)
-    rows = numbered(docs)
-    # A pointer is one number, the document's position and the place in it; a text of n bytes has fewer than n + 1 words.
-    bits = max(1, (rows.agg(F.max(F.octet_length("text"))).first()[0] or 0).bit_length())
+    # A pointer is one number: the row, and the place in its text.
+    rows, bits = numbered(docs)
     size = (window + 1) // 2
 
     def seeds(batches):
@@ -111,21 +123,20 @@ def find_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
             if sum(counts):
                 places = np.concatenate([p for p, _ in found])
                 yield pd.DataFrame({
-                    "seed": np.concatenate([h for _, h in found]).view(np.int64), "_row": np.repeat(batch["_row"].to_numpy(), counts),
-                    "here": (np.repeat(batch["_doc"].to_numpy(), counts) << bits) + places})
+                    "seed": np.concatenate([h for _, h in found]).view(np.int64), "here": (np.repeat(batch["_row"].to_numpy(), counts) << bits) + places})
 
-    all_seeds = rows.where("text IS NOT NULL").select("_row", "_doc", "text").mapInPandas(seeds, "seed long, _row long, here long")
+    all_seeds = rows.where("text IS NOT NULL").select("_row", "text").mapInPandas(seeds, "seed long, here long")
     index = all_seeds.groupBy("seed").agg(F.min("here").alias("first"), F.max("here").alias("last"))
     repeated = index.where(F.shiftright("first", bits) != F.shiftright("last", bits)).select("seed", "first")
-    pointed = all_seeds.join(repeated, "seed").groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("here", "first"))).alias("_s"))
+    pointed = all_seeds.join(repeated, "seed").groupBy(F.shiftright("here", bits).alias("_row")).agg(F.sort_array(F.collect_list(F.struct("here", "first"))).alias("_s"))
     pointed = pointed.select("_row", F.col("_s.here").alias("here"), F.col("_s.first").alias("first"))
 
     def parse(batches):
         for batch in batches:
             out = []
-            for row, doc, text, here, first in zip(batch["_row"], batch["_doc"], batch["text"], batch["here"], batch["first"]):
-                words, places = text.encode("utf-8", "surrogatepass").split(), here - (doc << bits)
-                earlier = first >> bits < doc
+            for row, low, text, here, first in zip(batch["_row"], batch["_low"], batch["text"], batch["here"], batch["first"]):
+                words, places = text.encode("utf-8", "surrogatepass").split(), here - (row << bits)
+                earlier = first >> bits < low
                 spans = factors_of(places[earlier], first[earlier], window)
                 # Windows with a repeated seed, without those inside a factor.
                 near = covered(len(words), np.maximum(places - (window - size), 0), places + 1)
@@ -134,14 +145,14 @@ def find_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
                 starts = np.nonzero(near)[0]
                 hashes = word_hashes(words) if len(starts) else np.zeros(0, np.uint64)
                 keys = [run_hashes(hashes, starts, window, which).view(np.int64) for which in (0, 1)]
-                out.append((row, doc, spans[:, 0], spans[:, 1], starts, *keys))
-            yield pd.DataFrame(out, columns=["_row", "_doc", "starts", "ends", "at", "a", "b"])
+                out.append((row, low, spans[:, 0], spans[:, 1], starts, *keys))
+            yield pd.DataFrame(out, columns=["_row", "_low", "starts", "ends", "at", "a", "b"])
 
     arrays = "starts array<long>, ends array<long>, at array<long>, a array<long>, b array<long>"
-    parsed = materialize(rows.join(pointed, "_row").select("_row", "_doc", "text", "here", "first").mapInPandas(parse, f"_row long, _doc long, {arrays}"), "factors")
-    windows = parsed.select("_row", "_doc", F.explode(F.arrays_zip("at", "a", "b")).alias("w")).select("_row", "_doc", "w.*")
-    known = windows.groupBy("a", "b").agg(F.min("_doc").alias("first"), F.max("_doc").alias("last")).where("first < last").select("a", "b", "first")
-    again = windows.join(known, ["a", "b"]).where("first < _doc").groupBy("_row").agg(F.collect_list("at").alias("at"))
+    parsed = materialize(rows.join(pointed, "_row").select("_row", "_low", "text", "here", "first").mapInPandas(parse, f"_row long, _low long, {arrays}"), "factors")
+    windows = parsed.select("_row", "_low", F.explode(F.arrays_zip("at", "a", "b")).alias("w")).select("_row", "_low", "w.*")
+    known = windows.groupBy("a", "b").agg(F.min("_low").alias("first"), F.max("_low").alias("last")).where("first < last").select("a", "b", "first")
+    again = windows.join(known, ["a", "b"]).where("first < _low").groupBy("_row").agg(F.collect_list("at").alias("at"))
     none = F.array().cast("array<long>")
     moved = F.transform("at", lambda place: place + window)
     spans = parsed.select("_row", "starts", "ends").join(again, "_row", "left").select(
