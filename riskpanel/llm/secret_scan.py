@@ -21,7 +21,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskpanel.llm.text import let
+from riskpanel.llm.text import folded_before, let
 from riskpanel.session import materialize
 
 #: Known forms in reporting order: kind, pattern, least length, and the group that the length applies to.
@@ -65,22 +65,26 @@ FOUND = "array<struct<span:struct<start:bigint,rank:int,end:bigint,kind:string>,
 STEPS, MOST = 4, 400
 
 
-def _spans(text: Column, pattern: str, kind: str, rank: int) -> Column:
-    """All leftmost, non-overlapping matches with their places, from the lengths of the matches and of the text between."""
+def _matches(text: Column, pattern: str, each, kind: str) -> Column:
+    """``each(match, start)`` of all leftmost, non-overlapping matches, as an array of type ``kind``.
+
+    Their places follow from the lengths of the matches and of the text between.
+    """
     parts = F.struct(F.split(text, pattern, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hits"))
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(SPAN).alias("spans"))
 
-    def add(parts: Column) -> Column:
-        def step(done: Column, i: Column) -> Column:
-            begin = done.at + F.length(F.get(parts.gaps, i))
-            found = F.get(parts.hits, i)
-            end = begin + F.length(found)
-            span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), found.alias("found"))
-            return F.struct(end.alias("at"), F.concat(done.spans, F.array(span)).alias("spans"))
+    def place(parts: Column) -> Column:
+        gap = lambda i: F.length(F.get(parts.gaps, i))
+        lengths = F.transform(parts.hits, lambda hit, i: (gap(i) + F.length(hit)).cast("bigint"))
+        before = folded_before(lengths, F.lit(0).cast("bigint"), lambda a, b: a + b)
+        return let(before, lambda before: F.transform(parts.hits, lambda hit, i: each(hit, F.get(before, i) + gap(i))))
 
-        return F.aggregate(F.sequence(F.lit(0), F.size(parts.hits) - 1), start, step, lambda done: done.spans)
+    return F.when(text.rlike(pattern), let(parts, place)).otherwise(F.array().cast(kind))
 
-    return F.when(text.rlike(pattern), let(parts, add)).otherwise(F.array().cast(SPAN))
+
+def _spans(text: Column, pattern: str, kind: str, rank: int) -> Column:
+    """The matches of a known form with their places."""
+    return _matches(text, pattern, lambda found, start: F.struct(
+        start.alias("start"), F.lit(rank).alias("rank"), (start + F.length(found)).alias("end"), F.lit(kind).alias("kind"), found.alias("found")), SPAN)
 
 
 def known_spans(text: Column) -> Column:
@@ -201,9 +205,6 @@ def random_spans(text: Column, costs: list[float]) -> Column:
 
     Every part of a token may start a stretch, which is paid for.
     """
-    parts = F.struct(F.split(text, TOKEN, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0)).alias("hits"))
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(FOUND).alias("found"))
-
     def judged(token: Column, begin: Column) -> Column:
         bare = F.rtrim(token, F.lit("="))
         tries = F.log(F.size(F.split(bare, SEPARATOR)))
@@ -215,17 +216,8 @@ def random_spans(text: Column, costs: list[float]) -> Column:
             F.least(F.floor((s.nats - tries) * STEPS), F.lit(MOST)).cast("int").alias("steps"),
         ))
 
-    def add(parts: Column) -> Column:
-        def step(done: Column, i: Column) -> Column:
-            token, begin = F.get(parts.hits, i), done["at"] + F.length(F.get(parts.gaps, i))
-            return let(judged(token, begin), lambda new: F.struct(
-                (begin + F.length(token)).alias("at"), F.when(F.size(new) > 0, F.concat(done.found, new)).otherwise(done.found).alias("found")))
-
-        found = F.aggregate(F.sequence(F.lit(0), F.size(parts.hits) - 1), start, step, lambda done: done.found)
-        return F.struct(F.size(parts.hits).alias("tested"), found.alias("found"))
-
-    none = F.struct(F.lit(0).alias("tested"), F.array().cast(FOUND).alias("found"))
-    return F.when(text.rlike(TOKEN), let(parts, add)).otherwise(none)
+    found = _matches(text, TOKEN, judged, f"array<{FOUND}>")
+    return let(found, lambda f: F.struct(F.size(f).alias("tested"), F.flatten(f).alias("found")))
 
 
 def _outside(span: Column, known: Column) -> Column:
@@ -290,15 +282,18 @@ def find_secrets(docs: DataFrame, false_discoveries: float = 0.01) -> DataFrame:
 
 def masked(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
     """The text with every span replaced by ``mask``; overlapping spans give one mask."""
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("parts"))
+    furthest = lambda a, b: F.greatest(a, b)
+    reach = folded_before(F.transform(spans, lambda s: s.end), F.lit(0).cast("bigint"), furthest)
+
+    def cut(reach: Column) -> Column:
+        def before(s: Column, i: Column) -> Column:
+            done = F.get(reach, i)
+            return F.when(s.start >= done, F.concat(F.substring(text, (done + 1).cast("int"), (s.start - done).cast("int")), F.lit(mask))).otherwise("")
 
-    def step(done: Column, s: Column) -> Column:
-        before = F.substring(text, (done.at + 1).cast("int"), (s.start - done.at).cast("int"))
-        parts = F.when(s.start >= done.at, F.concat(done.parts, F.array(before, F.lit(mask)))).otherwise(done.parts)
-        return F.struct(F.greatest(done.at, s.end).alias("at"), parts.alias("parts"))
+        last = F.array_max(F.transform(spans, lambda s: s.end))
+        return F.concat(F.array_join(F.transform(spans, before), ""), F.substring(text, (last + 1).cast("int"), F.length(text)))
 
-    rest = lambda done: F.concat(F.array_join(done.parts, ""), F.substring(text, (done.at + 1).cast("int"), F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
+    return F.when(F.size(spans) > 0, let(reach, cut)).otherwise(text)
 
 
 def mask_secrets(docs: DataFrame, false_discoveries: float = 0.01, mask: str = "[SECRET]") -> DataFrame:
@@ -307,9 +302,10 @@ def mask_secrets(docs: DataFrame, false_discoveries: float = 0.01, mask: str = "
     The false-discovery rule needs all tokens first, so the spans found are
     kept beside each document in the written scan.
     """
-    found = secret_spans(scan(docs, tuple(docs.columns)), false_discoveries)
-    text = masked(F.col("text"), F.col("spans"), mask)
-    out = found.withColumn("text", text)
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text")
+    found = secret_spans(scan(packed, ("row",)), false_discoveries)
+    found = found.select("row", masked(F.col("row.text"), F.col("spans"), mask).alias("masked"))
+    fresh = {"text": F.col("masked")}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+        fresh["n_chars"] = F.length("masked").cast(docs.schema["n_chars"].dataType)
+    return found.select(*[fresh.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])

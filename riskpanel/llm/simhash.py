@@ -113,6 +113,13 @@ def fingerprint_links(prints: DataFrame, radius: int = 3) -> DataFrame:
     return cells.select(F.explode(connect("prints")).alias("link")).select("link.a", "link.b").distinct()
 
 
+def linked_prints(prints: DataFrame, radius: int) -> DataFrame:
+    """Each distinct value of ``print`` with the smallest one linked to it, directly or through others, as ``root``."""
+    distinct = materialize(prints.select("print").distinct(), "distinct-prints")
+    groups = connected_components(fingerprint_links(distinct, radius))
+    return distinct.join(groups.withColumnRenamed("node", "print"), "print", "left").select("print", F.coalesce("root", "print").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """Groups documents whose fingerprints are linked, directly or through others.
 
@@ -124,12 +131,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) ->
     """
     send_texts_in_small_batches(docs.sparkSession)
     prints = materialize(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("print")), "prints")
-    distinct = materialize(prints.groupBy("print").agg(F.min("doc_id").alias("least_id")), "distinct-prints")
-    groups = connected_components(fingerprint_links(distinct.select("print"), radius))
-    rooted = distinct.join(groups.withColumnRenamed("node", "print"), "print", "left").withColumn(
-        "root", F.coalesce("root", "print")
-    )
-    named = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
+    rooted = linked_prints(prints, radius)
+    least = prints.groupBy("print").agg(F.min("doc_id").alias("least")).join(rooted, "print")
+    named = least.groupBy("root").agg(F.min("least").alias("component_id"))
     resolved = rooted.join(named, "root").select("print", "component_id")
     return prints.join(resolved, "print").select(
         "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id"
@@ -137,10 +141,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) ->
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
-    """The documents without those that have a near-duplicate of smaller doc_id in their group.
+    """One row of each group of near-duplicates: that of the smallest doc_id, null last.
 
-    A doc_id names one document: rows that repeat it stay or go together, and
-    rows with a null doc_id stay.
+    Rows are told apart by a key of their own, written with them, so a repeated
+    or null doc_id neither keeps copies nor costs another text.
     """
-    groups = near_duplicates(docs, shingle_words, radius)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    send_texts_in_small_batches(docs.sparkSession)
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.monotonically_increasing_id().alias("key"))
+    rows = materialize(packed.withColumn("print", fingerprint(F.col("row.text"), shingle_words)), "printed-documents")
+    order = F.struct(F.col("row.doc_id").isNull().alias("last"), F.col("row.doc_id").alias("doc_id"), "key")
+    best = rows.groupBy("print").agg(F.min(order).alias("best")).join(linked_prints(rows, radius), "print")
+    kept = best.groupBy("root").agg(F.min("best").alias("best")).select(F.col("best.key").alias("key"))
+    return rows.join(kept, "key", "left_semi").select(*[F.col("row").getField(c).alias(c) for c in docs.columns])

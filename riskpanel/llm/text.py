@@ -27,6 +27,20 @@ def let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def folded_before(values: Column, zero: Column, fold, block: int = 128) -> Column:
+    """For each element the fold of all earlier ones, such as a running sum.
+
+    The folds of whole blocks come first, so no list is copied per element.
+    """
+
+    def inside(v: Column) -> Column:
+        whole = F.transform(F.sequence(F.lit(0), F.floor(F.size(v) / block).cast("int")), lambda b: F.aggregate(F.slice(v, b * block + 1, block), zero, fold))
+        starts = F.aggregate(whole, F.array(zero), lambda done, w: F.concat(done, F.array(fold(F.element_at(done, -1), w))))
+        return let(starts, lambda s: F.transform(v, lambda x, i: F.aggregate(F.slice(v, i - i % block + 1, i % block), F.get(s, F.floor(i / block).cast("int")), fold)))
+
+    return let(values, inside)
+
+
 def words(text: Column) -> Column:
     """The words of a text as an array; empty for a text that is null or has none."""
     bare = F.btrim(text, F.lit(SPACES))

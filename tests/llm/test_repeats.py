@@ -52,9 +52,11 @@ def _corpus(seed):
     return rows
 
 
-@pytest.mark.parametrize("seed,window", [(0, 13), (1, 13), (2, 4), (3, 2)])
-def test_removed_words_match_brute_force(spark, seed, window):
+@pytest.mark.parametrize("seed,window,unique", [(0, 13, False), (1, 13, True), (2, 4, True), (3, 2, False)])
+def test_removed_words_match_brute_force(spark, seed, window, unique):
     rows = _corpus(seed)
+    if unique:
+        rows = [(doc_id, text) for doc_id, text in dict(rows).items() if doc_id is not None]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
     got = [tuple(r) for r in repeat_digests(docs.selectExpr("*", "1 AS starts", "2 AS _row", "3 AS seed"), window).collect()]
     assert sorted(got, key=str) == sorted(_brute(rows, window), key=str)
