@@ -49,14 +49,20 @@ def run_hashes(hashes: np.ndarray, starts: np.ndarray, length: int, which: int =
     return out * np.uint64(0x9E3779B97F4A7C15)
 
 
+def window_seeds(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Place of the seed of every window, and the hashes of the runs at all places."""
+    size = (window + 1) // 2
+    runs = run_hashes(hashes, np.arange(len(hashes) - size + 1), size)
+    least = np.lib.stride_tricks.sliding_window_view(runs, window - size + 1).argmin(axis=1)
+    return least + np.arange(len(least)), runs
+
+
 def seeds_of(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray]:
     """Places and hashes of the seeds; none for fewer words than a window."""
-    size = (window + 1) // 2
     if len(words) < window:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    runs = run_hashes(word_hashes(words), np.arange(len(words) - size + 1), size)
-    least = np.lib.stride_tricks.sliding_window_view(runs, window - size + 1).argmin(axis=1)
-    places = np.unique(least + np.arange(len(least)))
+    of_windows, runs = window_seeds(word_hashes(words), window)
+    places = np.unique(of_windows)
     return places, runs[places]
 
 
@@ -114,7 +120,6 @@ def find_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     send_texts_in_small_batches(docs.sparkSession)
     # A pointer is one number: the row, and the place in its text.
     rows, bits = numbered(docs)
-    size = (window + 1) // 2
 
     def seeds(batches):
         for batch in batches:
@@ -127,7 +132,8 @@ def find_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
 
     all_seeds = rows.where("text IS NOT NULL").select("_row", "text").mapInPandas(seeds, "seed long, here long")
     index = all_seeds.groupBy("seed").agg(F.min("here").alias("first"), F.max("here").alias("last"))
-    repeated = index.where(F.shiftright("first", bits) != F.shiftright("last", bits)).select("seed", "first")
+    # Written, so that the join can split the occurrences of a frequent seed over tasks.
+    repeated = materialize(index.where(F.shiftright("first", bits) != F.shiftright("last", bits)).select("seed", "first"), "repeated-seeds")
     pointed = all_seeds.join(repeated, "seed").groupBy(F.shiftright("here", bits).alias("_row")).agg(F.sort_array(F.collect_list(F.struct("here", "first"))).alias("_s"))
     pointed = pointed.select("_row", F.col("_s.here").alias("here"), F.col("_s.first").alias("first"))
 
@@ -138,12 +144,12 @@ def find_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
                 words, places = text.encode("utf-8", "surrogatepass").split(), here - (row << bits)
                 earlier = first >> bits < low
                 spans = factors_of(places[earlier], first[earlier], window)
-                # Windows with a repeated seed, without those inside a factor.
-                near = covered(len(words), np.maximum(places - (window - size), 0), places + 1)
-                near[len(words) - window + 1:] = False
-                near &= ~covered(len(words), spans[:, 0], spans[:, 1] - window + 1)
+                # Windows whose seed repeats, without those inside a factor.
+                hashes, repeats = word_hashes(words), np.zeros(len(words), bool)
+                repeats[places] = True
+                near = repeats[window_seeds(hashes, window)[0]]
+                near &= ~covered(len(near), spans[:, 0], spans[:, 1] - window + 1)
                 starts = np.nonzero(near)[0]
-                hashes = word_hashes(words) if len(starts) else np.zeros(0, np.uint64)
                 keys = [run_hashes(hashes, starts, window, which).view(np.int64) for which in (0, 1)]
                 out.append((row, low, spans[:, 0], spans[:, 1], starts, *keys))
             yield pd.DataFrame(out, columns=["_row", "_low", "starts", "ends", "at", "a", "b"])
@@ -152,6 +158,7 @@ def find_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     parsed = materialize(rows.join(pointed, "_row").select("_row", "_low", "text", "here", "first").mapInPandas(parse, f"_row long, _low long, {arrays}"), "factors")
     windows = parsed.select("_row", "_low", F.explode(F.arrays_zip("at", "a", "b")).alias("w")).select("_row", "_low", "w.*")
     known = windows.groupBy("a", "b").agg(F.min("_low").alias("first"), F.max("_low").alias("last")).where("first < last").select("a", "b", "first")
+    known = materialize(known, "repeated-windows")
     again = windows.join(known, ["a", "b"]).where("first < _low").groupBy("_row").agg(F.collect_list("at").alias("at"))
     none = F.array().cast("array<long>")
     moved = F.transform("at", lambda place: place + window)
