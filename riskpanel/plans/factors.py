@@ -10,13 +10,14 @@ factor table to the shared work folder and return it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskpanel.functions.rowwise import round_half_even, row_mean, row_sum, safe_divide, strict_sum
 from riskpanel.operators.breaks import natural_breaks
 from riskpanel.operators.classify import assign_breaks, equal_frequency_bins, quantile_bands, sigma_bands
 from riskpanel.operators.frontier import DEFAULT_BLOCK, efficiency
+from riskpanel.operators.grouping import attach, with_group_stats
 from riskpanel.operators.rank import fiscal_cumsum
 from riskpanel.operators.scale import minmax_scale, zscore
 from riskpanel.session import fresh_path, materialize
@@ -275,17 +276,35 @@ def damage_scores(panel: DataFrame) -> DataFrame:
     return work.drop(*[f"{c}_gl" for c in DAMAGE_RATES])
 
 
-def dea_vectors(panel: DataFrame, weighted: bool = True, outputs=VULNERABILITY_OUTPUTS, digits: int | None = 8) -> DataFrame:
+def weighted_by_log(panel: DataFrame, cols, log_weight: str) -> DataFrame:
+    """Adds each column times its weight as ``_w_<column>``, relative to the month's largest such product.
+
+    The weight is given by its logarithm, and so are the products until they
+    are divided, so weights of any size neither overflow nor lose digits.
+    """
+    size = {c: F.when(F.col(c) != 0, F.log(F.abs(c)) + F.col(log_weight)) for c in cols}
+    work = with_group_stats(panel, ["timeperiod"], {f"_top_{c}": F.max(v) for c, v in size.items()})
+    scaled = {f"_w_{c}": F.when(F.col(c) == 0, F.when(F.col(log_weight).isNotNull(), 0.0)).otherwise(
+        F.signum(c) * F.exp(size[c] - F.col(f"_top_{c}"))) for c in cols}
+    return work.withColumns(scaled).drop(*[f"_top_{c}" for c in cols])
+
+
+def dea_vectors(
+    panel: DataFrame, weighted: bool = True, outputs=VULNERABILITY_OUTPUTS, digits: int | None = 8, log_weight: str | None = None
+) -> DataFrame:
     """Adds ``inputs``, ``outputs`` and ``complete`` for vulnerability scoring.
 
     Order: damage weighting, min-max scaling per month, inversion, rounding.
+    The weights are ``damage_weight``, or come from the column ``log_weight``.
     """
     outputs = list(outputs)
     cols = VULNERABILITY_INPUTS + outputs
-    weighted_cols = set(WEIGHTED_INPUTS + outputs) if weighted else set()
-    work = panel.withColumns(
-        {f"_w_{c}": (F.col(c) * F.col("damage_weight")) if c in weighted_cols else F.col(c) for c in cols}
-    )
+    weighted_cols = [c for c in cols if weighted and c in WEIGHTED_INPUTS + outputs]
+    work = panel.withColumns({f"_w_{c}": F.col(c) for c in cols if c not in weighted_cols})
+    if log_weight:
+        work = weighted_by_log(work, weighted_cols, log_weight)
+    else:
+        work = work.withColumns({f"_w_{c}": F.col(c) * F.col("damage_weight") for c in weighted_cols})
     work = minmax_scale(work, [f"_w_{c}" for c in cols])
     flipped = set(INVERTED_INPUTS + outputs)
     final = {}
@@ -335,20 +354,12 @@ def _some_positive(col: str):
     return F.exists(F.col(col), lambda v: v > 0)
 
 
-def vulnerability_scores(panel: DataFrame, block_size: int = DEFAULT_BLOCK, months: DataFrame | None = None) -> DataFrame:
-    """Keyed table of ``efficiency``, ``landd_score`` and ``vulnerability`` (5 = least efficient).
-
-    ``months`` names the periods to score.  The damage rates are still scaled
-    over the whole panel, so these months score as in a full run.
-    """
-    damage = damage_scores(with_rates(panel))
-    if months is not None:
-        damage = damage.join(F.broadcast(months), "timeperiod", "left_semi")
-    vec = dea_vectors(damage)
-    vec = vec.withColumn("eligible", F.col("complete") & _some_positive("inputs"))
+def scored_vectors(vectors: DataFrame, keep: list[str], block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """Efficiency and vulnerability class of every row of ``dea_vectors``, with the columns to ``keep``."""
+    vec = vectors.withColumn("eligible", F.col("complete") & _some_positive("inputs"))
     # The vectors feed the block sizes, the programmes and the excluded rows;
     # writing them once keeps the scaling aggregates from running per branch.
-    vec = materialize(vec.select(*KEYS, "inputs", "outputs", "eligible", "landd_score"))
+    vec = materialize(vec.select(*KEYS, "inputs", "outputs", "eligible", *keep))
     scored = efficiency(
         vec.select(*KEYS, "inputs", "outputs", "eligible"),
         "object_id",
@@ -358,9 +369,40 @@ def vulnerability_scores(panel: DataFrame, block_size: int = DEFAULT_BLOCK, mont
         n_inputs=len(VULNERABILITY_INPUTS),
         n_outputs=len(VULNERABILITY_OUTPUTS),
     ).withColumn("efficiency", round_half_even("efficiency", 6))
-    scored = materialize(scored)
-    classed = natural_breaks(scored, "efficiency", "vulnerability")
-    return classed.select(*KEYS, "efficiency", "vulnerability").join(vec.select(*KEYS, "landd_score"), KEYS, "right")
+    classed = natural_breaks(materialize(scored), "efficiency", "vulnerability")
+    return classed.select(*KEYS, "efficiency", "vulnerability").join(vec.select(*KEYS, *keep), KEYS, "right")
+
+
+def vulnerability_scores(panel: DataFrame, block_size: int = DEFAULT_BLOCK, months: DataFrame | None = None) -> DataFrame:
+    """Keyed table of ``efficiency``, ``landd_score`` and ``vulnerability`` (5 = least efficient).
+
+    ``months`` names the periods to score.  The damage rates are still scaled
+    over the whole panel, so these months score as in a full run.
+    """
+    damage = damage_scores(with_rates(panel))
+    if months is not None:
+        damage = damage.join(F.broadcast(months), "timeperiod", "left_semi")
+    return scored_vectors(dea_vectors(damage), ["landd_score"], block_size)
+
+
+def compounded_weights(damage: DataFrame) -> DataFrame:
+    """Adds ``month_number``, from 1 for the first period, and ``log_weight``, which compounds from month to month.
+
+    A damaged row weighs its land-and-damage score to the power of twice its
+    month's number; other rows weigh 1.
+    """
+    # One row per period, so one task numbers them all.
+    numbers = damage.select("timeperiod").distinct().withColumn("month_number", F.row_number().over(Window.orderBy("timeperiod")).cast("int"))
+    log_weight = F.when(F.col("damaged"), 2 * F.col("month_number") * F.log("landd_score")).otherwise(0.0)
+    return attach(damage, numbers, ["timeperiod"]).withColumn("log_weight", log_weight)
+
+
+def vulnerability_compounded(spark: SparkSession, root: str) -> DataFrame:
+    """Vulnerability with damage weights that compound from month to month, as in results released earlier."""
+    panel = materialize(load_current_panel(spark, root, _VULNERABILITY_COLUMNS), "current_panel")
+    weighted = compounded_weights(damage_scores(with_rates(panel)))
+    out = scored_vectors(dea_vectors(weighted, log_weight="log_weight"), ["month_number", "log_weight"])
+    return out.select(*KEYS, "month_number", "log_weight", "efficiency", "vulnerability")
 
 
 def vulnerability_factor(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from riskpanel.functions.periods import fiscal_year, month_number, short_fiscal_year
 from riskpanel.plans.district import district_mean_risk
 from riskpanel.operators.frontier import efficiency
+from riskpanel.operators.columns import align
 from riskpanel.operators.rank import top_k
 from riskpanel.plans.risk import unit_risk_table
 from riskpanel.session import fresh_path, materialize, restartable_table
@@ -114,7 +115,7 @@ def reconcile_funds(panel: DataFrame, approvals: DataFrame) -> DataFrame:
         "district_id", full_fiscal_year("financial_year").alias("financial_year"), "scheme", (F.col("amount_lakhs") * 100_000).alias("approved"),
         F.lit(True).alias("in_ledger"),
     )
-    both = tenders.withColumn("in_panel", F.lit(True)).join(approved, keys, "full")
+    both = align([tenders.withColumn("in_panel", F.lit(True)), approved], keys)
     status = F.when(F.col("in_ledger").isNull(), "tenders_only").when(F.col("in_panel").isNull(), "approvals_only").otherwise("both")
     difference = F.coalesce("tenders", F.lit(0.0)) - F.coalesce("approved", F.lit(0.0))
     return both.select(*keys, "tenders", "approved", difference.alias("difference"), status.alias("status"))

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskpanel.functions.periods import strip_spaces
+from riskpanel.operators.columns import backfill
 from riskpanel.plans.risk import composite_risk_score
-from riskpanel.sources.tables import CORRECTIONS, REGISTRY, RELEASE, read_lookup, read_table
+from riskpanel.session import fresh_path
+from riskpanel.sources.tables import CORRECTIONS, REGISTRY, RELEASE, read_feature_attributes, read_lookup, read_table, write_table
 
 OK = "ok"
 AMBIGUOUS = "ambiguous"
@@ -110,3 +112,35 @@ def compare_releases(previous: DataFrame, new: DataFrame) -> DataFrame:
 def release_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Per month, how many units changed risk class, appeared or vanished since the previous release."""
     return compare_releases(release_migration(spark, root).where("hq is not null"), composite_risk_score(spark, root))
+
+
+# Attributes that the lookup needs of each feature of a unit boundary file.
+BOUNDARY_ATTRIBUTES = "object_id string, dtname string"
+
+
+def backfill_release(published: DataFrame, corrections: DataFrame, names: DataFrame) -> DataFrame:
+    """District ids of a release, filled in by name from a district lookup.
+
+    Listed old spellings are corrected first.  Unit rows, which have a
+    headquarters name, keep their id and take its district part.  District rows
+    take the id of the one district of their name; where none or several have
+    it, they keep their own id and have no district.  Every row is kept.
+    """
+    fixed = corrections.groupBy(F.col("delivered").alias("_old")).agg(F.min("corrected").alias("_new"))
+    unique = names.where("district IS NOT NULL").groupBy("district").agg(F.min("district_id").alias("district_id"), F.count("*").alias("_n"))
+    is_unit = F.col("hq").isNotNull()
+    work = published.join(fixed, F.col("district") == F.col("_old"), "left").select(
+        F.col("object_id").alias("released_id"), "timeperiod", F.coalesce("_new", "district").alias("district"), "hq",
+        F.when(is_unit, F.substring("object_id", 1, 6)).alias("district_id"),
+    )
+    work = backfill(work, unique.where("_n = 1"), ["district"], ["district_id"], where=~is_unit)
+    object_id = F.when(is_unit, F.col("released_id")).otherwise(F.coalesce("district_id", "released_id"))
+    return work.select("released_id", "timeperiod", "district", object_id.alias("object_id"), "district_id")
+
+
+def release_from_boundaries(spark: SparkSession, boundaries: str, root: str) -> DataFrame:
+    """Rebuilds and writes the district lookup from the boundary file, and with it the previous release."""
+    units = read_feature_attributes(spark, boundaries, BOUNDARY_ATTRIBUTES)
+    lookup = write_table(refreshed_lookup(units, read_lookup(spark, root)), fresh_path(spark, "district_lookup"))
+    filled = backfill_release(read_table(spark, root, RELEASE), read_table(spark, root, CORRECTIONS), lookup)
+    return write_table(filled, fresh_path(spark, "backfilled_release"))

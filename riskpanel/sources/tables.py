@@ -47,10 +47,18 @@ def read_csv_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.csv(path)
 
 
-def read_feature_attributes(spark: SparkSession, path: str) -> DataFrame:
-    """The attribute table of a GeoJSON feature collection: one row per feature."""
-    raw = spark.read.option("multiLine", True).json(path)
-    return raw.select(F.explode("features").alias("f")).select("f.properties.*")
+def read_feature_attributes(spark: SparkSession, path: str, attributes: str) -> DataFrame:
+    """The attribute table of a GeoJSON feature collection: one row per feature.
+
+    ``attributes`` names the wanted properties with their types, such as
+    ``"object_id string, hq string"``.  The file is split at its
+    ``"properties"`` members, on whatever lines they stand, so several tasks
+    read one large file.  A feature whose properties cannot be read is an error.
+    """
+    pieces = spark.read.option("lineSep", '"properties"').text(path)
+    # Everything up to the first member is the collection's own head.
+    members = pieces.select(F.regexp_extract("value", r"(?s)^\s*:\s*(.*)$", 1).alias("json")).where("json <> ''")
+    return members.select(F.from_json("json", attributes, {"mode": "FAILFAST"}).alias("f")).select("f.*")
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:

@@ -17,8 +17,24 @@ def test_csv_fields_keep_quotes_and_line_breaks(spark, tmp_path):
 
 
 def test_boundary_attributes_are_one_row_a_feature(spark, tmp_path):
-    features = [{"type": "Feature", "geometry": None, "properties": {"object_id": f"18-001-{i}", "hq": h}} for i, h in enumerate(["A", None])]
-    path = tmp_path / "units.geojson"
-    path.write_text(json.dumps({"type": "FeatureCollection", "features": features}, indent=1), encoding="utf-8")
-    rows = {r.object_id: r.hq for r in read_feature_attributes(spark, str(path)).collect()}
-    assert rows == {"18-001-0": "A", "18-001-1": None}
+    names = ["A", None, 'a "properties" b', "line\nbreak", "é"] * 40
+    features = [{"type": "Feature", "geometry": {"type": "Point", "coordinates": [i, 1.5]}, "properties": {"object_id": f"18-001-{i}", "hq": h}} for i, h in enumerate(names)]
+    for indent in (None, 1):
+        path = tmp_path / f"units{indent}.geojson"
+        path.write_text(json.dumps({"type": "FeatureCollection", "name": "units", "features": features}, indent=indent), encoding="utf-8")
+        rows = {r.object_id: r.hq for r in read_feature_attributes(spark, str(path), "object_id string, hq string").collect()}
+        assert rows == {f["properties"]["object_id"]: f["properties"]["hq"] for f in features}
+
+
+def test_one_boundary_file_is_read_by_several_tasks(spark, tmp_path):
+    features = [{"type": "Feature", "properties": {"object_id": str(i), "hq": "x" * 200}, "geometry": None} for i in range(2000)]
+    path = tmp_path / "large.geojson"
+    path.write_text(json.dumps({"type": "FeatureCollection", "features": features}), encoding="utf-8")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        read = read_feature_attributes(spark, str(path), "object_id string")
+        assert read.rdd.getNumPartitions() > 3
+        assert sorted(int(r.object_id) for r in read.collect()) == list(range(2000))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
