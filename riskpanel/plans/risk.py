@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from riskpanel.functions.periods import period_month, period_year
 from riskpanel.operators.classify import equal_width_bins
 from riskpanel.operators.frontier import DEFAULT_BLOCK
+from riskpanel.operators.grouping import with_group_stats
 from riskpanel.operators.rank import rank_large_groups
 from riskpanel.operators.topsis import topsis
 from riskpanel.plans import factors as fx
@@ -106,3 +109,28 @@ def topsis_three_factor_risk(spark: SparkSession, root: str) -> DataFrame:
     work = score_risk(classes, THREE_FACTOR_CRITERIA)
     work = rank_large_groups(work, ["timeperiod"], "topsis_score", "object_id", "risk_rank")
     return work.select(*KEYS, "topsis_score", "risk_score", "risk_rank")
+
+
+def spells(scored: DataFrame) -> DataFrame:
+    """Unbroken runs of calendar months in which a unit is in the two highest risk classes.
+
+    ``scored`` has one row per unit-month with ``risk_score`` and
+    ``population_affected_total``.  A missing month or score ends a spell.
+    ``ongoing`` spells reach the latest month of any unit.
+    """
+    month = period_year("timeperiod") * 12 + period_month("timeperiod")
+    high = with_group_stats(scored, [], {"latest": F.max("timeperiod")}).where("risk_score >= 4").withColumn("month", month)
+    # Within a spell the month and its place among the unit's high months grow together.
+    place = F.row_number().over(Window.partitionBy("object_id").orderBy("month"))
+    found = high.withColumn("spell", F.col("month") - place).groupBy("object_id", "spell").agg(
+        F.min("timeperiod").alias("first_period"), F.max("timeperiod").alias("last_period"), F.count("*").cast("int").alias("months"),
+        F.count_if(F.col("risk_score") == 5).cast("int").alias("peak_months"),
+        F.coalesce(F.sum("population_affected_total"), F.lit(0.0)).alias("people_affected"),
+        (F.max("timeperiod") == F.max("latest")).alias("ongoing"),
+    )
+    return found.drop("spell")
+
+
+def high_risk_spells(spark: SparkSession, root: str) -> DataFrame:
+    """Where high flood risk persists: each unit's spells in the two highest classes, and the people affected."""
+    return spells(unit_risk_table(spark, root).select(*KEYS, "risk_score", "population_affected_total"))
