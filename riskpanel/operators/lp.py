@@ -87,8 +87,7 @@ def minimise(shared: np.ndarray, radial: np.ndarray, cost: float, b: np.ndarray,
         reduced = np.concatenate([-(prices @ shared), (cost - (prices * radial).sum(axis=1))[:, None]], axis=1)
         np.put_along_axis(reduced, basis, 0.0, axis=1)
         enter = reduced.argmin(axis=1)
-        each = np.arange(ids.size)
-        ready = reduced[each, enter] >= -_TOL
+        ready = reduced[np.arange(ids.size), enter] >= -_TOL
         values = (inverse @ b[:, :, None])[:, :, 0]
         columns = shared.T[np.minimum(enter, n - 1)]
         columns[enter == n] = radial[enter == n]
