@@ -15,12 +15,32 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskpanel.operators.grouping import with_group_stats
 
 
+def closeness(criteria: Sequence[tuple[Column, Column, Column, Column, Column, bool]]) -> Column:
+    """Distance to the worst point as a share of the distances to both.
+
+    Each criterion is ``(share of the weights, value, norm, maximum, minimum,
+    is_benefit)``.  Null when a norm is zero or the two points coincide.
+    """
+    d_best = d_worst = F.lit(0.0)
+    valid = F.lit(True)
+    for share, x, norm, top, bottom, benefit in criteria:
+        valid = valid & (norm > 0)
+        safe = F.when(norm > 0, norm)
+        v, hi, lo = share * x / safe, share * top / safe, share * bottom / safe
+        best, worst = (hi, lo) if benefit else (lo, hi)
+        d_best = d_best + (v - best) * (v - best)
+        d_worst = d_worst + (v - worst) * (v - worst)
+    d_best, d_worst = F.sqrt(d_best), F.sqrt(d_worst)
+    denom = d_best + d_worst
+    return F.when(valid & (denom > 0), d_worst / F.when(denom > 0, denom))
+
+
 def topsis(
     df: DataFrame,
     criteria: Sequence[tuple[str, float, bool]],
@@ -40,22 +60,8 @@ def topsis(
         aggs[f"_mx_{c}"] = F.max(x)
         aggs[f"_mn_{c}"] = F.min(x)
     work = with_group_stats(df, by, aggs)
-    d_best = F.lit(0.0)
-    d_worst = F.lit(0.0)
-    valid = complete
-    for c, w, benefit in criteria:
-        share = F.lit(w / total)
-        norm = F.sqrt(F.col(f"_ss_{c}"))
-        valid = valid & (norm > 0)
-        safe = F.when(norm > 0, norm)
-        v = share * F.col(c).cast("double") / safe
-        hi = share * F.col(f"_mx_{c}") / safe
-        lo = share * F.col(f"_mn_{c}") / safe
-        best, worst = (hi, lo) if benefit else (lo, hi)
-        d_best = d_best + (v - best) * (v - best)
-        d_worst = d_worst + (v - worst) * (v - worst)
-    d_best = F.sqrt(d_best)
-    d_worst = F.sqrt(d_worst)
-    denom = d_best + d_worst
-    score = F.when(valid & (denom > 0), d_worst / F.when(denom > 0, denom))
-    return work.withColumn(out, score).drop(*aggs.keys())
+    score = closeness([
+        (F.lit(w / total), F.col(c).cast("double"), F.sqrt(F.col(f"_ss_{c}")), F.col(f"_mx_{c}"), F.col(f"_mn_{c}"), benefit)
+        for c, w, benefit in criteria
+    ])
+    return work.withColumn(out, F.when(complete, score)).drop(*aggs.keys())

@@ -21,7 +21,7 @@ from riskpanel.plans.audit import export_name
 from riskpanel.plans.risk import unit_risk_table
 from riskpanel.session import materialize
 from riskpanel.sources.panel import load_current_panel, with_district_id
-from riskpanel.sources.tables import read_lookup
+from riskpanel.sources.tables import read_csv_table, read_lookup
 
 # Inundation and damage totals whose monthly scaled sum is the flood impact index.
 IMPACT_VARS = [
@@ -408,3 +408,49 @@ def district_publication(spark: SparkSession, root: str) -> DataFrame:
     out = publication(units, read_lookup(spark, root))
     drop = [c for c in out.columns if c in ("inputs", "outputs", "eligible", "ingested_at")]
     return to_export_names(out.drop(*drop), EXPORT_RENAMES)
+
+
+def class_publication_rows(units: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Unit rows as scored, and district-month rows that carry nothing but the five classes.
+
+    A district's class is the mean of its units' classes, cut into five
+    equal-width classes over all district-months.
+    """
+    districts = class_rollup(units, PUBLISHED_CLASSES).join(lookup, "district_id", "left").select(
+        F.col("district_id").alias("object_id"), "timeperiod", "district", F.lit("district").alias("level"),
+        *[F.col(f"{n}_class").alias(n) for _, n in PUBLISHED_CLASSES],
+    )
+    return units.withColumn("level", F.lit("unit")).unionByName(districts, allowMissingColumns=True)
+
+
+def class_publication(spark: SparkSession, root: str) -> DataFrame:
+    """The short publication: unit risk rows, and districts with their five classes only."""
+    units = unit_risk_table(spark, root, all_columns=True).drop("inputs", "outputs", "eligible", "ingested_at")
+    return to_export_names(class_publication_rows(units, read_lookup(spark, root)), EXPORT_RENAMES)
+
+
+def roll_up_by_dictionary(panel: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Every indicator per district and month, by the rule that the indicator dictionary states for it.
+
+    Slugs are matched to column names whatever their case and separators.
+    ``first`` takes the value of the first unit, by id, that has one.  An
+    indicator listed with two rules gets a row for each; one without a rule or
+    with an unknown one gets a null value.
+    """
+    doubles = [f.name for f in panel.schema.fields if f.dataType.typeName() == "double"]
+    # "Mean Rain", "mean_rain" and "mean-rain" are one name.
+    slug = F.regexp_replace(F.lower(F.trim("indicator_slug")), "[ _]", "-")
+    rules = dictionary.select(slug.alias("indicator"), F.lower(F.trim("district_level_aggregation")).alias("rule")).distinct()
+    named = with_district_id(panel).select("district_id", "object_id", "timeperiod", *[F.col(c).alias(export_name(c)) for c in doubles])
+    long = named.unpivot(["district_id", "object_id", "timeperiod"], [F.col(f"`{export_name(c)}`") for c in doubles], "indicator", "v")
+    stats = long.groupBy("district_id", "timeperiod", "indicator").agg(
+        rule_aggregate("v", "sum").alias("sum"), F.avg("v").alias("mean"), F.max("v").alias("max"), F.min("v").alias("min"),
+        F.min_by("v", F.when(F.col("v").isNotNull(), F.col("object_id"))).alias("first"),
+    )
+    value = F.coalesce(*[F.when(F.col("rule") == r, F.col(r)) for r in ("sum", "mean", "max", "min", "first")])
+    return stats.join(rules, "indicator").select("district_id", "timeperiod", "indicator", "rule", value.alias("value"))
+
+
+def rollup_by_dictionary_file(spark: SparkSession, dictionary: str, root: str) -> DataFrame:
+    """District-month indicators by the rules of a dictionary kept as a CSV file."""
+    return roll_up_by_dictionary(load_current_panel(spark, root), read_csv_table(spark, dictionary))
