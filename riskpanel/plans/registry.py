@@ -58,6 +58,13 @@ def lookup_refresh(spark: SparkSession, root: str) -> DataFrame:
     return refreshed_lookup(read_table(spark, root, REGISTRY), read_lookup(spark, root))
 
 
+def one_value_per_key(table: DataFrame, key: str, value: str) -> DataFrame:
+    """``key`` and ``value`` without repeated rows; two values for one key are an error, since a join would multiply rows."""
+    grouped = table.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(value).alias("_least"), F.max(value).alias("_most"))
+    clash = F.raise_error(F.concat(F.lit(f"several values of {value} for "), F.col(key))).cast("string")
+    return grouped.select(key, F.when(F.col("_least") == F.col("_most"), F.col("_least")).when(F.col("_least").isNotNull(), clash).alias(value))
+
+
 def migrate_release(published: DataFrame, corrections: DataFrame, registry: DataFrame, lookup: DataFrame) -> DataFrame:
     """Moves a release with unit and district rows to current ids and spellings.
 
@@ -66,10 +73,11 @@ def migrate_release(published: DataFrame, corrections: DataFrame, registry: Data
     several units or to none stay as they are.  District rows, numbered in the
     release, take the id of their district in the lookup.  ``district_code`` is
     the district part of the id, filled in by name where the id has none.
-    Every row and indicator of the release is kept.
+    Every row and indicator of the release is kept, once; a spelling with two
+    corrections or a name with two districts is an error.
     """
-    fixed = corrections.select(F.col("delivered").alias("_old"), "corrected")
-    names = lookup.select(F.col("district_id").alias("_district_id"), F.col("district").alias("_name"))
+    fixed = one_value_per_key(corrections, "delivered", "corrected").withColumnRenamed("delivered", "_old")
+    names = one_value_per_key(lookup, "district", "district_id").select(F.col("district_id").alias("_district_id"), F.col("district").alias("_name"))
     walk = crosswalk(registry).where(F.col("status") == OK).select(F.col("old_object_id").alias("_old_id"), F.col("object_id").alias("_new_id"))
     work = published.join(fixed, F.col("district") == F.col("_old"), "left").withColumn("district", F.coalesce("corrected", "district"))
     work = work.join(names, F.col("district") == F.col("_name"), "left")

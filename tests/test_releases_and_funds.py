@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskpanel.functions.periods import is_valid_period
 from riskpanel.operators.correlate import t_test_p_value
 from riskpanel.plans.ledger import reconcile_funds
-from riskpanel.plans.registry import compare_releases, migrate_release
+from riskpanel.plans.registry import compare_releases, migrate_release, one_value_per_key
 
 
 @pytest.fixture(scope="module")
@@ -61,3 +61,11 @@ def test_a_period_ends_where_it_ends(spark):
 def test_p_value_of_a_small_sample():
     assert t_test_p_value(0.8, 5) == pytest.approx(0.104088, abs=1e-6)
     assert t_test_p_value(0.01, 100_000) == pytest.approx(0.001565, abs=2e-5)
+
+
+def test_repeated_spellings_never_multiply_rows(spark):
+    table = lambda *rows: spark.createDataFrame(list(rows), "delivered string, corrected string")
+    kept = one_value_per_key(table(("Old", "New"), ("Old", "New"), (None, "X"), ("Gone", None)), "delivered", "corrected")
+    assert sorted(map(tuple, kept.collect()), key=str) == [("Gone", None), ("Old", "New")]
+    with pytest.raises(Exception, match="several values of corrected for Old"):
+        one_value_per_key(table(("Old", "New"), ("Old", "Other")), "delivered", "corrected").collect()
