@@ -1,8 +1,10 @@
 """Near-duplicate embeddings: exact cosine joins within a label, with most pairs ruled out early.
 
-The vectors of a label are dealt into tiles, and every pair of tiles is one
-task's work.  Vectors are turned onto the principal axes of the whole table,
-so that the leading dimensions carry most of every product.  After each slice
+The vectors of a label are dealt into tiles around pivots, and a pair of tiles
+is one task's work.  A vector goes only to tiles that can hold a partner: two
+linked vectors with different nearest pivots both lie close to the plane
+halfway between these.  Vectors are turned onto the principal axes of the whole
+table, so that the leading dimensions carry most of every product.  After each slice
 of dimensions the rest of a product is at most the product of the two
 remaining norms; pairs that cannot reach the threshold any more are dropped.
 """
@@ -11,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskpanel.llm.components import connected_components
@@ -19,6 +21,8 @@ from riskpanel.session import materialize
 
 #: Vectors in a tile, dimensions after which pairs are ruled out, and pairs finished at a time.
 TILE, SLICES, PAIRS = 1024, (8, 24), 50_000
+#: Most pivots that the vectors of a label are dealt around; fuller tiles are split, so any number gives the same links.
+PIVOTS = 256
 
 
 def principal_axes(vectors: DataFrame) -> dict[int, np.ndarray]:
@@ -43,6 +47,29 @@ def principal_axes(vectors: DataFrame) -> dict[int, np.ndarray]:
     return {dim: np.linalg.eigh((m + m.T) / 2)[1][:, ::-1] for dim, m in moments.items()}
 
 
+def choose_pivots(vectors: DataFrame) -> dict[int, np.ndarray]:
+    """Up to ``PIVOTS`` unit vectors for each dimension count: those first by hash."""
+    first = F.row_number().over(Window.partitionBy("dim").orderBy(F.xxhash64("id"), "id"))
+    rows = vectors.select("dim", "id", "v").withColumn("place", first).where(F.col("place") <= PIVOTS).orderBy("dim", "place").collect()
+    pivots: dict[int, list[np.ndarray]] = {}
+    for r in rows:
+        pivots.setdefault(r.dim, []).append(np.array(r.v) / np.linalg.norm(r.v))
+    return {dim: np.stack(p) for dim, p in pivots.items()}
+
+
+def tiles_in_reach(x: np.ndarray, pivots: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Nearest pivot of each unit vector, and which pivots' vectors it may be linked with.
+
+    Let x be nearest to p, and y to q.  Then x(p - q) = (x - y)(p - q) + y(p - q),
+    whose last term is not above 0.  So it is at most |x - y| |p - q|.
+    """
+    products = x @ pivots.T
+    home = products.argmax(axis=1)
+    apart = np.sqrt(np.maximum(2 - 2 * pivots @ pivots.T, 0))
+    lead = products[np.arange(len(x)), home][:, None] - products
+    return home, lead <= np.sqrt(max(2 - 2 * threshold, 0)) * apart[home] + 1e-6
+
+
 def similar_pairs(x: np.ndarray, y: np.ndarray, axes: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Rows i of ``x`` and j of ``y`` whose cosine reaches the threshold."""
     nx, ny = np.linalg.norm(x, axis=1), np.linalg.norm(y, axis=1)
@@ -102,11 +129,29 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
             F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("label").alias("label"),
             F.first("dim").alias("dim"), F.first("v").alias("v")), "distinct-vectors",
     )
-    axes = principal_axes(distinct)
+    axes, pivots = principal_axes(distinct), choose_pivots(distinct)
+
+    @F.pandas_udf("home int, near array<int>")
+    def reach(v: pd.Series, tiles: pd.Series) -> pd.DataFrame:
+        out = pd.DataFrame({"home": 0, "near": None}, index=v.index)
+        for (dim, count), rows in v.groupby([v.map(len), tiles]):
+            x = np.stack(rows)
+            home, near = tiles_in_reach(x / np.linalg.norm(x, axis=1, keepdims=True), pivots[dim][:count], threshold)
+            out.loc[rows.index, "home"] = home
+            out.loc[rows.index, "near"] = pd.Series([np.flatnonzero(n) for n in near], index=rows.index)
+        return out
+
     tiles = distinct.groupBy("label", "dim").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
-    own = F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int")
-    dealt = distinct.join(tiles, ["label", "dim"]).select(
-        "label", "dim", "id", "copies", "v", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other")
+    placed = distinct.join(tiles, ["label", "dim"]).withColumn("reach", reach("v", "tiles"))
+    # A pivot with many vectors has several tiles; a label has at most PIVOTS entries.
+    parts = placed.groupBy("label", "dim", "reach.home").agg(F.ceil(F.count("*") / (2 * TILE)).cast("int").alias("parts"))
+    parts = parts.groupBy("label", "dim").agg(F.map_from_entries(F.collect_list(F.struct("home", "parts"))).alias("parts"))
+    tile = lambda pivot, part: pivot.cast("long") * 2**32 + part
+    count = lambda pivot: F.coalesce(F.try_element_at("parts", pivot), F.lit(1))
+    home = F.col("reach.home")
+    others = F.flatten(F.transform("reach.near", lambda q: F.transform(F.sequence(F.lit(0), count(q) - 1), lambda part: tile(q, part))))
+    dealt = placed.join(parts, ["label", "dim"]).select(
+        "label", "dim", "id", "copies", "v", tile(home, F.pmod(F.xxhash64("id"), count(home))).alias("own"), F.explode(others).alias("other")
     )
 
     def compare(cell: pd.DataFrame) -> pd.DataFrame:

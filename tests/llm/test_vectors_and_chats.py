@@ -43,6 +43,19 @@ def test_vector_links_match_brute_force(spark, monkeypatch):
     assert vectors.link_vectors(table.limit(0)).count() == 0
 
 
+def test_vectors_reach_every_tile_with_a_partner_and_few_others():
+    rng = np.random.default_rng(1)
+    unit = lambda a: a / np.linalg.norm(a, axis=1, keepdims=True)
+    x = unit(rng.normal(size=(3000, 64)))
+    y = unit(x + rng.normal(size=x.shape) * 0.0245)
+    pivots = np.concatenate([x[:200], x[:1], y[:1]])
+    (p, from_x), (q, from_y) = vectors.tiles_in_reach(x, pivots, 0.98), vectors.tiles_in_reach(y, pivots, 0.98)
+    linked = np.flatnonzero((x * y).sum(axis=1) >= 0.98)
+    assert len(linked) > 1000 and (p[linked] != q[linked]).sum() > 100
+    assert from_x[linked, q[linked]].all() and from_y[linked, p[linked]].all()
+    assert from_x.mean() < 0.4
+
+
 LEGAL = re.compile(r"(s)?(ua)*u?")
 
 
