@@ -50,14 +50,14 @@ def score_risk(df: DataFrame, criteria=RISK_CRITERIA) -> DataFrame:
     return equal_width_bins(work, "topsis_score", "risk_score")
 
 
-def scored_factors(panel: DataFrame) -> DataFrame:
-    """Hazard, exposure and response columns (plus fiscal running totals) on the current panel.
+def factor_classes(panel: DataFrame) -> DataFrame:
+    """Keys, hazard, exposure and response columns and fiscal running totals, one row per row of the current panel.
 
     Each factor is computed from the panel on its own and the narrow keyed
-    results are joined back.  Chaining them instead would stack every
-    factor's group statistics on top of the previous factor's, and each
-    "statistics joined back" step reads its input twice, so the plan (and
-    the work) would double per step.
+    results are joined.  Chaining them instead would stack every factor's
+    group statistics on top of the previous factor's, and each "statistics
+    joined back" step reads its input twice, so the plan (and the work)
+    would double per step.
     """
     hazard = fx.hazard_scores(panel).select(*KEYS, "flood_hazard_float", "flood_hazard")
     exposure = fx.exposure_scores(panel).select(*KEYS, "exposure_score", "exposure")
@@ -65,21 +65,24 @@ def scored_factors(panel: DataFrame) -> DataFrame:
     response = fx.response_scores(fx.running_totals(panel), keep_totals=True).select(
         *KEYS, "financial_year", *totals, "response_score", "government_response"
     )
-    return panel.join(hazard, KEYS, "left").join(exposure, KEYS, "left").join(response, KEYS, "left")
+    return panel.select(*KEYS).join(hazard, KEYS, "left").join(exposure, KEYS, "left").join(response, KEYS, "left")
 
 
-def unit_risk(panel: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
-    """The unit risk table: the panel, the four factors, their diagnostics and the composite score.
+def unit_scores(panel: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """The four factors, their diagnostics and the composite score of every unit-month, without the panel's indicators.
 
-    The panel is written once because the factor columns and the frontier
-    job both read it; the joined factors are written before the composite
-    score so its two grouped steps read a table, not the factor plans.
+    The joined factors are written before the composite score so its two
+    grouped steps read a narrow table, not the factor plans.  ``panel``
+    should be a written table, since every factor reads it.
     """
+    vulnerability = fx.vulnerability_scores(panel, block_size=block_size)
+    return score_risk(materialize(factor_classes(panel).join(vulnerability, KEYS, "left"), "unit_factors"))
+
+
+def unit_risk(panel: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """The unit risk table: the panel with the scores of ``unit_scores`` beside its indicators, joined once."""
     panel = materialize(panel, "current_panel")
-    scored = scored_factors(panel)
-    vul = fx.vulnerability_scores(panel, block_size=block_size)
-    joined = materialize(scored.join(vul, KEYS, "left"), "unit_factors")
-    return score_risk(joined)
+    return panel.join(unit_scores(panel, block_size), KEYS, "left")
 
 
 def unit_risk_table(spark: SparkSession, root: str, all_columns: bool = False) -> DataFrame:
@@ -94,8 +97,8 @@ def unit_risk_table(spark: SparkSession, root: str, all_columns: bool = False) -
 
 def composite_risk_score(spark: SparkSession, root: str) -> DataFrame:
     """Four factor classes combined per month by weighted TOPSIS and binned into five risk classes."""
-    risk = unit_risk_table(spark, root)
-    return risk.select(*KEYS, "topsis_score", "risk_score")
+    panel = materialize(load_current_panel(spark, root, FACTOR_COLUMNS), "current_panel")
+    return unit_scores(panel).select(*KEYS, "topsis_score", "risk_score")
 
 
 def topsis_three_factor_risk(spark: SparkSession, root: str) -> DataFrame:
