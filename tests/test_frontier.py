@@ -88,6 +88,24 @@ def test_tied_months_end_with_equal_scores_in_every_row_order():
             assert again == pytest.approx(first[shuffled], abs=1e-9)
 
 
+@pytest.mark.parametrize("returns", ["crs", "vrs"])
+@pytest.mark.parametrize("orientation", ["input", "output"])
+def test_programmes_hold_few_peers_and_still_reach_the_optimum(monkeypatch, returns, orientation):
+    rng = np.random.default_rng(11)
+    # Units of very different sizes.
+    size = 10.0 ** rng.uniform(-3, 3, (1500, 1))
+    X, Y = rng.uniform(0.1, 1.0, (1500, 3)) * size, rng.uniform(0.1, 1.0, (1500, 2)) * size
+    widths, minimise = [], lp.minimise
+    monkeypatch.setattr(lp, "minimise", lambda shared, *rest: widths.append(shared.shape[1]) or minimise(shared, *rest))
+    score, prices, _ = score_units(X, Y, np.arange(len(X)), returns, orientation)
+    assert max(widths) < len(X) / 4
+    peers = np.concatenate([X, Y, np.ones((len(X), int(returns == "vrs")))], axis=1)
+    assert ((prices @ peers.T) / (np.abs(prices) @ peers.T)).max() < 1e-8
+    # Units known to be efficient are the same when the other programmes stop early.
+    early, _, _ = score_units(X, Y, np.arange(len(X)), returns, orientation, only_efficient=True)
+    assert ((early >= 1 - 1e-9) == (score >= 1 - 1e-9)).all()
+
+
 @pytest.mark.parametrize("returns", ["crs", "vrs"])
 def test_programmes_without_progress_are_solved_in_fractions(monkeypatch, returns):
     X, Y = _tied_units(9, n=30, m=4, s=2)
