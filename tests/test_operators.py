@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskpanel.functions.periods import fiscal_year, month_number, short_fiscal_year
 from riskpanel.functions.rowwise import round_half_even, row_mean, row_sum
-from riskpanel.operators.breaks import natural_break_edges, natural_breaks
+from riskpanel.operators.breaks import _cheapest, natural_break_edges, natural_breaks
 from riskpanel.operators.classify import (
     assign_breaks,
     equal_frequency_bins,
@@ -155,6 +155,23 @@ def test_natural_break_edges_match_brute_force(seed):
         assert maxima == pytest.approx(_brute_force_jenks(values, 4))
 
 
+def test_cheapest_splits_take_few_steps_over_many_cells():
+    n, steps = 500, []
+    before = np.random.default_rng(3).random(n).cumsum()
+
+    def cost(i, j):
+        steps.append(1)
+        return 0.01 * (j - i) ** 2.0
+
+    for itself in (False, True):
+        steps.clear()
+        least, chosen = _cheapest(before, cost, itself)
+        sums = [[before[i] + 0.01 * (j - i) ** 2.0 for i in range(j + itself)] for j in range(n)]
+        assert len(steps) <= math.ceil(math.log2(n)) + 1
+        assert least.tolist() == [min(s, default=math.inf) for s in sums]
+        assert chosen.tolist() == [int(np.argmin(s)) if s else 0 for s in sums]
+
+
 def test_natural_breaks_fallback_and_reversed_labels(spark):
     # One low outlier forms a class of its own, so the month drops to k - 1 classes.
     values = [0.0, 10.0, 10.1, 10.2, 20.0, 20.1, 30.0, 30.2, 40.0, 40.1]
