@@ -21,9 +21,11 @@ from riskpanel.operators.classify import (
     sigma_bands,
 )
 from riskpanel.operators.rank import fiscal_cumsum, to_long, to_wide
+from riskpanel.operators.ranges import exact_quantiles
 from riskpanel.operators.scale import minmax_scale, zscore
 from riskpanel.operators.topsis import topsis
 from riskpanel.plans import reshape
+from riskpanel.plans.district import roll_up_by_dictionary
 
 
 def _frame(spark, rows, schema):
