@@ -441,12 +441,11 @@ def roll_up_by_dictionary(panel: DataFrame, dictionary: DataFrame) -> DataFrame:
     # "Mean Rain", "mean_rain" and "mean-rain" are one name.
     slug = F.regexp_replace(F.lower(F.trim("indicator_slug")), "[ _]", "-")
     rules = dictionary.select(slug.alias("indicator"), F.lower(F.trim("district_level_aggregation")).alias("rule")).distinct()
-    named = with_district_id(panel).select("district_id", "object_id", "timeperiod", *[F.col(c).alias(export_name(c)) for c in doubles])
-    long = named.unpivot(["district_id", "object_id", "timeperiod"], [F.col(f"`{export_name(c)}`") for c in doubles], "indicator", "v")
-    stats = long.groupBy("district_id", "timeperiod", "indicator").agg(
-        rule_aggregate("v", "sum").alias("sum"), F.avg("v").alias("mean"), F.max("v").alias("max"), F.min("v").alias("min"),
-        F.min_by("v", F.when(F.col("v").isNotNull(), F.col("object_id"))).alias("first"),
-    )
+    # Rows are rolled up before each indicator gets a row of its own, so no task sorts a row for every value.
+    rolled = with_district_id(panel).groupBy("district_id", "timeperiod").agg(*[F.struct(
+        F.lit(export_name(c)).alias("indicator"), rule_aggregate(c, "sum").alias("sum"), F.avg(c).alias("mean"), F.max(c).alias("max"),
+        F.min(c).alias("min"), F.min_by(c, F.when(F.col(c).isNotNull(), F.col("object_id"))).alias("first")).alias(c) for c in doubles])
+    stats = rolled.select("district_id", "timeperiod", F.inline(F.array(*doubles)))
     value = F.coalesce(*[F.when(F.col("rule") == r, F.col(r)) for r in ("sum", "mean", "max", "min", "first")])
     return stats.join(rules, "indicator").select("district_id", "timeperiod", "indicator", "rule", value.alias("value"))
 
