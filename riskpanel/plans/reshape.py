@@ -56,7 +56,8 @@ def transpose_in_sheets(scores: DataFrame, value_cols: Sequence[str], width: int
         "object_id", (F.floor(place / width) + 1).cast("int").alias("sheet"), (place % width + 1).alias("_column")), "sheet-places")
     heads = placed.groupBy("sheet").agg(F.sort_array(F.collect_list(F.struct("_column", "object_id"))).alias("_heads"))
     columns = range(1, (placed.agg(F.max("_column")).first()[0] or 0) + 1)
-    long = to_long(scores, KEYS, list(value_cols)).join(placed, "object_id")
+    # A sheet's row is wide even when few of its cells are filled, so its cells meet in one task before it is built.
+    long = to_long(scores, KEYS, list(value_cols)).join(placed, "object_id").repartition("sheet", "timeperiod", "factor")
     wide = long.groupBy("sheet", "timeperiod", "factor").pivot("_column", list(columns)).agg(F.first("score")) if columns else long
     named = [F.col(str(i)).alias(f"unit_{i}") for i in columns]
     return wide.join(heads, "sheet").select("sheet", "timeperiod", "factor", *named, F.col("_heads.object_id").alias("units"))

@@ -187,6 +187,30 @@ def test_natural_breaks_fallback_and_reversed_labels(spark):
     assert sorted(q, key=str) == sorted([(3.0, 1), (3.0, 1), (None, None)], key=str)
 
 
+def _plan(df, capsys):
+    capsys.readouterr()
+    df.explain("formatted")
+    return capsys.readouterr().out
+
+
+def test_quantiles_sort_values_alone(spark, capsys):
+    rows = [("p", float(v), float(-v)) for v in range(9)] + [("q", 5.0, None)]
+    found = exact_quantiles(_frame(spark, rows, "timeperiod string, x double, y double"), ["x", "y"], [0.25, 0.5], ["timeperiod"])
+    sorted_inputs = [node for node in _plan(found, capsys).split("\n\n") if ") Window" in node]
+    assert sorted_inputs and not any("_wanted" in node for node in sorted_inputs)
+    got = {r.timeperiod: (r._q_x, r._q_y) for r in found.collect()}
+    assert got == {"p": ([2.0, 4.0], [-6.0, -4.0]), "q": ([5.0, 5.0], None)}
+
+
+def test_districts_are_rolled_up_before_indicators_become_rows(spark, capsys):
+    panel = _frame(spark, [("27-301-2", "2023_01", 3.0), ("27-301-1", "2023_01", None), ("27-301-3", "2023_01", 4.0)], "object_id string, timeperiod string, mean_rain double")
+    rules = _frame(spark, [("Mean Rain", "sum"), ("mean-rain", "first")], "indicator_slug string, district_level_aggregation string")
+    rolled = roll_up_by_dictionary(panel, rules)
+    assert ") Expand" not in _plan(rolled, capsys)
+    assert sorted((r.district_id, r.indicator, r.rule, r.value) for r in rolled.collect()) == [
+        ("27-301", "mean-rain", "first", 3.0), ("27-301", "mean-rain", "sum", 7.0)]
+
+
 def test_topsis_known_answer_and_weight_scale(spark):
     rows = [("p", "a", 1.0, 5.0), ("p", "b", 3.0, 1.0), ("p", "c", 2.0, 2.0)]
     df = _frame(spark, rows, "timeperiod string, object_id string, x double, y double")
@@ -234,3 +258,10 @@ def test_every_unit_has_a_column_on_some_sheet(spark):
     assert len(wide) == 6 and {r.sheet for r in wide} == {1, 2, 3}
     cells = {(u, r.timeperiod, r[f"unit_{i}"]) for r in wide for i, u in enumerate(r.units, 1)}
     assert cells == set(rows)
+
+
+def test_cells_of_a_sheet_are_shuffled_once(spark, capsys):
+    rows = [(f"u{u}", "2023_01", float(u)) for u in range(5)]
+    wide = reshape.transpose_in_sheets(spark.createDataFrame(rows, "object_id string, timeperiod string, a double"), ["a"], width=2)
+    shuffles = [line for line in _plan(wide, capsys).splitlines() if "hashpartitioning(sheet" in line and "timeperiod" in line]
+    assert len(shuffles) == 1
