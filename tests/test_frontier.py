@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskpanel.operators import lp
+from riskpanel.operators import frontier, lp
 from riskpanel.operators.frontier import efficiency, score_units
 
 
@@ -106,6 +106,21 @@ def test_programmes_hold_few_peers_and_still_reach_the_optimum(monkeypatch, retu
     assert ((early >= 1 - 1e-9) == (score >= 1 - 1e-9)).all()
 
 
+@pytest.mark.parametrize("returns", ["crs", "vrs"])
+@pytest.mark.parametrize("orientation", ["input", "output"])
+def test_programmes_start_near_their_optimum(monkeypatch, returns, orientation):
+    rng = np.random.default_rng(12)
+    X, Y = rng.uniform(0.1, 1.0, (1500, 6)), rng.uniform(0.1, 1.0, (1500, 4))
+    pivots, leaving = [], lp._leaving
+    monkeypatch.setattr(lp, "_leaving", lambda ratios, *rest: pivots.append(len(ratios)) or leaving(ratios, *rest))
+    score, _, _ = score_units(X, Y, np.arange(len(X)), returns, orientation)
+    assert sum(pivots) < 8 * len(X)
+    # Without any face to start from, every programme begins at its own unit.
+    monkeypatch.setattr(frontier, "_FACES", 0)
+    alone, _, _ = score_units(X, Y, np.arange(len(X)), returns, orientation)
+    assert score == pytest.approx(alone, abs=1e-9)
+
+
 @pytest.mark.parametrize("returns", ["crs", "vrs"])
 def test_programmes_without_progress_are_solved_in_fractions(monkeypatch, returns):
     X, Y = _tied_units(9, n=30, m=4, s=2)
