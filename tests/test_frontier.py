@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from riskpanel.operators import frontier, lp
 from riskpanel.operators.frontier import efficiency, score_units
+from riskpanel.plans import factors
 
 
 def _vectors(spark, rows):
@@ -154,3 +155,13 @@ def test_units_with_no_positive_input_are_excluded(spark):
     assert out["a"] == (None, "excluded")
     assert out["b"] == (1.0, "ok")
     assert out["c"] == (0.0, "ok")
+
+
+def test_frontier_queries_reduce_the_panel_to_vectors_once(spark, tmp_path):
+    columns = factors.DEA_INPUTS + factors.DEA_OUTPUTS
+    rows = [(f"18-001-{i}", "2021_05", i, *[float(i + j + 1) for j in range(len(columns))]) for i in range(6)]
+    schema = "object_id string, timeperiod string, ingested_at long, " + ", ".join(f"{c} double" for c in columns)
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "flood_panel.parquet"))
+    scored = factors.dea_crs_envelopment(spark, str(tmp_path))
+    assert not [f for f in scored.inputFiles() if "flood_panel" in f]
+    assert scored.where("status = 'ok'").count() == len(rows)
